@@ -277,3 +277,144 @@ def spend_by_budget_job(spark: SparkSession, root: str) -> DataFrame:
 def spend_by_birth_decade_job(spark: SparkSession, root: str) -> DataFrame:
     return spend_by_birth_decade(_facts(spark, root), _t(spark, root, "users"))
 
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating what each
+# question returns; the tests compare the jobs with it.
+
+_MONEY = "sum(try_cast(salesAmount as decimal(38,9)))"
+
+DAILY_PLACE_REVENUE_SQL = f"""
+select visitDate, placeID, count(*) as visits, {_MONEY}::double as revenue,
+  count(distinct userId) as visitors
+from fct_user_place_interaction
+where placeID is not null and visitDate is not null group by visitDate, placeID
+"""
+
+DAILY_ACTIVE_USERS_SQL = """
+select visitDate, count(*) as visits, count(distinct userId) as active_users,
+  count(distinct placeID) as places
+from fct_user_place_interaction where visitDate is not null group by visitDate
+"""
+
+USER_VISIT_SUMMARY_SQL = f"""
+select userId, count(*) as visits, count(distinct placeID) as places,
+  count(distinct visitDate) as visit_days, {_MONEY}::double as spend,
+  min(visitDateTime) as first_visit, max(visitDateTime) as last_visit
+from fct_user_place_interaction where userId is not null group by userId
+"""
+
+PLACE_RATING_SUMMARY_SQL = """
+select placeID, count(*) as visits, count(foodRating) as rated, avg(foodRating) as avg_food,
+  avg(restRating) as avg_rest, avg(serviceRating) as avg_service
+from fct_user_place_interaction where placeID is not null group by placeID
+"""
+
+REPEAT_VISIT_RATE_SQL = """
+with p as (
+  select placeID, userId, count(distinct visitDate) as d from fct_user_place_interaction
+  where userId is not null and placeID is not null and visitDate is not null
+  group by placeID, userId
+)
+select placeID, count(*) as visitors, count(*) filter (where d >= 2) as returning,
+  (count(*) filter (where d >= 2))::double / count(*) as repeat_rate
+from p group by placeID
+"""
+
+_USER_DAYS = """
+ud as (
+  select distinct userId, visitDate from fct_user_place_interaction
+  where userId is not null and visitDate is not null
+), firsts as (select userId, min(visitDate) as first_day from ud group by userId)
+"""
+
+NEW_VS_RETURNING_USERS_SQL = f"""
+with {_USER_DAYS}
+select visitDate, count(*) filter (where visitDate = first_day) as new_users,
+  count(*) filter (where visitDate > first_day) as returning_users
+from ud join firsts using (userId) group by visitDate
+"""
+
+COHORT_RETENTION_SQL = f"""
+with {_USER_DAYS},
+c as (select userId, date_trunc('week', first_day)::date as cohort_week from firsts),
+w as (select distinct userId, date_trunc('week', visitDate)::date as wk from ud),
+a as (select cohort_week, ((wk - cohort_week) // 7)::int as weeks_since from w join c using (userId)),
+s as (select cohort_week, count(*) as cohort_users from c group by cohort_week)
+select cohort_week, weeks_since, cohort_users, count(*) as active_users,
+  count(*)::double / cohort_users as retention
+from a join s using (cohort_week) group by cohort_week, weeks_since, cohort_users
+"""
+
+TOP_SPENDERS_BY_MONTH_SQL = f"""
+with m as (
+  select year(visitDate)::int as year, month(visitDate)::int as month, userId,
+    {_MONEY}::double as spend, count(*) as visits
+  from fct_user_place_interaction
+  where userId is not null and visitDate is not null and salesAmount is not null
+  group by all
+)
+select * from (
+  select *, row_number() over (partition by year, month order by spend desc, userId)::int
+    as user_rank from m
+) where user_rank <= 10
+"""
+
+USER_PLACE_LOYALTY_SQL = """
+with p as (
+  select userId, placeID, count(*) as n from fct_user_place_interaction
+  where userId is not null and placeID is not null group by userId, placeID
+)
+select userId, placeID as favourite_place, n as favourite_visits, visits, places,
+  n::double / visits as loyalty
+from (
+  select *, row_number() over (partition by userId order by n desc, placeID) as rn,
+    (sum(n) over (partition by userId))::bigint as visits,
+    count(*) over (partition by userId) as places
+  from p
+) where rn = 1
+"""
+
+MONTHLY_PLACE_RANK_CHANGE_SQL = f"""
+with m as (
+  select year(visitDate)::int as year, month(visitDate)::int as month, placeID,
+    {_MONEY}::double as revenue
+  from fct_user_place_interaction where placeID is not null and visitDate is not null
+  group by all
+), r as (
+  select *, row_number() over (partition by year, month
+    order by revenue desc nulls last, placeID)::int as place_rank,
+    year * 12 + month as mi from m
+)
+select a.year, a.month, a.placeID, a.revenue, a.place_rank, b.place_rank as prev_rank,
+  (b.place_rank - a.place_rank)::int as rank_change
+from r a left join r b on a.placeID = b.placeID and b.mi = a.mi - 1
+"""
+
+NEXT_VISIT_SQL = """
+select userId, placeID, visitDateTime, insertedDateTime, next_visit_time,
+  (epoch(date_trunc('second', next_visit_time)) - epoch(date_trunc('second', visitDateTime)))
+    / 3600.0 as gap_hours
+from (
+  select *, lead(visitDateTime) over (partition by userId order by visitDateTime nulls first,
+    placeID nulls first, insertedDateTime nulls first, salesAmount nulls first)
+    as next_visit_time
+  from fct_user_place_interaction
+)
+"""
+
+_SPEND_BY = """
+with pairs as (select distinct userId, {expr} as {name} from users where userId is not null),
+f as (
+  select userId, count(*) as v, sum(try_cast(salesAmount as decimal(38,9))) as s,
+    count(salesAmount) as c
+  from fct_user_place_interaction where userId is not null group by userId
+)
+select {name}, count(*) as users, sum(v)::bigint as visits, sum(s)::double as spend,
+  case when sum(c) > 0 then sum(s)::double / sum(c) end as avg_spend
+from pairs join f using (userId) group by {name}
+"""
+SPEND_BY_BUDGET_SQL = _SPEND_BY.format(expr="budget", name="budget")
+SPEND_BY_BIRTH_DECADE_SQL = _SPEND_BY.format(
+    expr="(floor(birth_year / 10) * 10)::int", name="decade"
+)

@@ -224,3 +224,119 @@ def tag_vocabulary_job(spark: SparkSession, root: str) -> DataFrame:
 
 def category_vocabulary_job(spark: SparkSession, root: str) -> DataFrame:
     return category_vocabulary(_feed(spark, root, "user_details"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating what each
+# cleaning job returns; the tests compare the jobs with it. The helpers below spell
+# the same rules as the column expressions above.
+
+_SPACE = "chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
+_NUMBER = "'^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$'"
+_DATE = "'^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})($|[ T])'"
+
+
+def sql_number_text(x: str) -> str:
+    return (
+        f"(case when regexp_matches(trim({x}, {_SPACE}), {_NUMBER}) "
+        f"then trim({x}, {_SPACE}) end)"
+    )
+
+
+def sql_long(x: str) -> str:
+    return f"try_cast(trunc(try_cast({sql_number_text(x)} as double)) as bigint)"
+
+
+def sql_int(x: str) -> str:
+    return f"try_cast(trunc(try_cast({sql_number_text(x)} as double)) as integer)"
+
+
+def sql_double(x: str) -> str:
+    return f"try_cast({sql_number_text(x)} as double)"
+
+
+def sql_float(x: str) -> str:
+    return f"try_cast({sql_double(x)} as float)"
+
+
+def sql_tag(x: str) -> str:
+    return f"lower(replace({x}, '-', '_'))"
+
+
+def sql_category(x: str) -> str:
+    return f"lower(regexp_replace(replace({x}, '?', 'unknown'), '[\\t\\n\\x0B\\f\\r -]', '_', 'g'))"
+
+
+def sql_visit_date(x: str) -> str:
+    parts = ", ".join(f"regexp_extract({x}, {_DATE}, {i})::int" for i in (1, 2, 3))
+    return f"(case when regexp_matches({x}, {_DATE}) then try(make_date({parts})) end)"
+
+
+def sql_visit_instant(x: str) -> str:
+    return f"try_cast({x} as timestamptz)"
+
+
+CLEAN_PROFILES_SQL = (
+    "select userId, "
+    + ", ".join(f"{sql_category(c)} as {c}" for c in CATEGORY_COLUMNS)
+    + ", "
+    + ", ".join(f"{sql_int(c)} as {c}" for c in INT_COLUMNS)
+    + ", "
+    + ", ".join(f"{sql_float(c)} as {c}" for c in FLOAT_COLUMNS)
+    + ", source_file, landed_at from user_details"
+)
+
+BUILD_BRIDGE_SQL = f"""
+select {sql_long('placeId')} as placeId, {sql_tag('t')} as servedCuisines
+from (select placeId, unnest(coalesce(servedCuisines, ['unknown'])) as t from place_details)
+"""
+
+VISIT_CANDIDATES_SQL = f"""
+select userId, {sql_long('v.placeID')} as placeID, {sql_int('v.foodRating')} as foodRating,
+  {sql_int('v.restRating')} as restRating, {sql_int('v.serviceRating')} as serviceRating,
+  {sql_double('v.salesAmount')} as salesAmount, {sql_visit_date('v.visitDate')} as visitDate,
+  {sql_visit_instant('v.visitDate')} as visitDateTime,
+  timestamptz '2025-07-01 00:00:00+00' as insertedDateTime
+from (select userId, unnest(placeInteractionDetails) as v from user_details)
+"""
+
+FLATTEN_FACTS_SQL = f"""
+select userId, placeID, foodRating, restRating, serviceRating, salesAmount, visitDate,
+  visitDateTime, insertedDateTime, year(visitDate)::int as year, month(visitDate)::int as month,
+  day(visitDate)::int as day
+from (
+  select *, row_number() over (partition by userId, placeID, visitDate
+    order by visitDateTime asc nulls last, salesAmount asc nulls first,
+      foodRating asc nulls first, restRating asc nulls first, serviceRating asc nulls first) as rn
+  from ({VISIT_CANDIDATES_SQL})
+) where rn = 1
+"""
+
+PARSE_VISIT_TIMES_SQL = f"""
+with t as (
+  select v.visitDate as visit_text, count(*) as visits
+  from (select unnest(placeInteractionDetails) as v from user_details) group by all
+), p as (
+  select visit_text, {sql_visit_date('visit_text')} as visit_date,
+    {sql_visit_instant('visit_text')} as visit_ts, visits from t
+)
+select visit_text, visit_date, visit_ts, year(visit_date)::int as year,
+  month(visit_date)::int as month, day(visit_date)::int as day,
+  case when visit_text is null then null else not coalesce(
+    try_cast(substr(visit_text, 1, 4) as int) = year(visit_date)
+    and try_cast(substr(visit_text, 6, 2) as int) = month(visit_date)
+    and try_cast(substr(visit_text, 9, 2) as int) = day(visit_date), false) end as slice_mismatch,
+  visits
+from p
+"""
+
+TAG_VOCABULARY_SQL = " union all ".join(
+    f"""select '{c}' as list, raw, {sql_tag('raw')} as tag, count(*) as occurrences
+      from (select unnest({c}) as raw from place_details) group by raw"""
+    for c in PLACE_BRIDGES
+)
+
+CATEGORY_VOCABULARY_SQL = " union all ".join(
+    f"""select '{c}' as attribute, {c} as raw, {sql_category(c)} as normalised,
+      count(*) as occurrences from user_details group by {c}"""
+    for c in CATEGORY_COLUMNS
+)

@@ -86,3 +86,17 @@ def place_co_visit_components_job(spark: SparkSession, root: str) -> DataFrame:
 
 def place_rank_job(spark: SparkSession, root: str) -> DataFrame:
     return place_rank(_facts(spark, root))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names).
+
+PLACE_PAIR_CO_VISITS_SQL = """
+with v as (
+  select distinct userId, visitDate, placeID from fct_user_place_interaction
+  where userId is not null and placeID is not null and visitDate is not null
+)
+select a.placeID as place_a, b.placeID as place_b, count(*) as co_visits,
+  count(distinct a.userId) as users
+from v a join v b on a.userId = b.userId and a.visitDate = b.visitDate and a.placeID < b.placeID
+group by all
+"""

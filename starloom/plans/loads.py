@@ -28,13 +28,26 @@ from pyspark.sql import functions as F
 from starloom.operators.merge import first_per_key, latest_rows_per_key, replace_by_key
 from starloom.plans.cleaning import (
     earliest_visit_order,
+    sql_long,
+    sql_tag,
     place_bridge_rows,
     place_key,
     user_bridge_rows,
     visit_candidates,
 )
-from starloom.plans.merges import DELIVERY_ORDER, append_facts_in_store, latest_profiles, labelled_bridges
-from starloom.sources.schemas import FACT_KEY, PLACE_BRIDGES, TABLE_SCHEMAS, USER_BRIDGES, USERS_COLUMNS
+from starloom.plans.merges import (
+    DELIVERY_ORDER,
+    append_facts_in_store,
+    labelled_bridges,
+    latest_profiles,
+)
+from starloom.sources.schemas import (
+    FACT_KEY,
+    PLACE_BRIDGES,
+    TABLE_SCHEMAS,
+    USER_BRIDGES,
+    USERS_COLUMNS,
+)
 from starloom.sources.tables import conform, read_table, staged_overwrite, table_path
 
 log = logging.getLogger(__name__)
@@ -123,3 +136,30 @@ def load_users(
     after = [(t, read_table(spark, store, t).count()) for t in names]
     rows = [(t, n, n - before[t]) for t, n in after]
     return spark.createDataFrame(rows, "table_name string, rows bigint, new_rows bigint")
+
+
+
+# Reference SQL (DuckDB dialect) for the place load in closed form: per key, the rows of
+# the latest delivery that produced any row replace the stored rows. The tests also
+# replay the deliveries one by one.
+
+
+def _place_bridge_sql(list_col: str, table: str, tag: str) -> str:
+    rows = f"""
+select {sql_long('placeId')} as placeId, {sql_tag('t')} as tag, landed_at, source_file
+from (select placeId, unnest(coalesce({list_col}, ['unknown'])) as t, landed_at, source_file
+      from place_details)"""
+    latest = f"""
+select placeId, tag from (
+  select *, rank() over (partition by placeId order by landed_at desc, source_file desc) as rk
+  from ({rows})
+) where rk = 1"""
+    return f"""
+select '{table}' as bridge, placeId, {tag} as tag from {table} s
+where not exists (select 1 from ({latest}) b where b.placeId is not distinct from s.placeId)
+union all select '{table}', placeId, tag from ({latest})"""
+
+
+LOAD_PLACES_SQL = " union all ".join(
+    _place_bridge_sql(list_col, table, tag) for list_col, (table, tag) in PLACE_BRIDGES.items()
+)

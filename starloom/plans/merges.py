@@ -218,3 +218,82 @@ def dedupe_facts_job(spark: SparkSession, root: str) -> DataFrame:
 def latest_place_records_job(spark: SparkSession, root: str) -> DataFrame:
     (feed,) = _tables(spark, root, "place_details")
     return latest_place_records(feed)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating what each
+# merge leaves in its table; the tests compare the jobs with it.
+
+
+def _sql_user_bridge(list_col: str) -> str:
+    return (
+        f"select userId, lower(replace(t, '-', '_')) as tag from "
+        f"(select userId, unnest(coalesce({list_col}, ['unknown'])) as t from user_details)"
+    )
+
+
+def _replaced_sql(stored: str, key: str, batch: str, cols: str) -> str:
+    return f"""
+select {cols} from {stored} s
+where not exists (select 1 from ({batch}) b where b.{key} is not distinct from s.{key})
+union all select {cols} from ({batch})"""
+
+
+def _build_replace_sql() -> str:
+    from starloom.plans.cleaning import BUILD_BRIDGE_SQL
+
+    return _replaced_sql("place_cuisines", "placeId", BUILD_BRIDGE_SQL, "placeId, servedCuisines")
+
+
+def _latest_profiles_sql() -> str:
+    from starloom.plans.cleaning import CLEAN_PROFILES_SQL
+
+    return f"""
+select * exclude (rk) from (
+  select *, rank() over (partition by userId order by landed_at desc, source_file desc) as rk
+  from ({CLEAN_PROFILES_SQL})
+) where rk = 1"""
+
+
+def _new_facts_sql() -> str:
+    from starloom.plans.cleaning import FLATTEN_FACTS_SQL
+
+    return f"""
+select * from ({FLATTEN_FACTS_SQL}) b
+where not exists (
+  select 1 from fct_user_place_interaction s
+  where s.userId is not distinct from b.userId and s.placeID is not distinct from b.placeID
+    and s.visitDate is not distinct from b.visitDate)"""
+
+
+REPLACE_BY_KEY_SQL = _build_replace_sql()
+UPSERT_DIMENSION_SQL = _replaced_sql(
+    "users", "userId", _latest_profiles_sql(), ", ".join(USERS_COLUMNS)
+)
+REPLACE_USER_BRIDGES_SQL = " union all ".join(
+    f"select '{table}' as bridge, userId, tag from ("
+    + _replaced_sql(
+        f"(select userId, {tag} as tag from {table})", "userId", _sql_user_bridge(list_col),
+        "userId, tag",
+    )
+    + ")"
+    for list_col, (table, tag) in USER_BRIDGES.items()
+)
+APPEND_NEW_FACTS_SQL = _new_facts_sql()
+
+DEDUPE_FACTS_SQL = """
+select * exclude (rn) from (
+  select *, row_number() over (partition by userId, placeID, visitDate
+    order by visitDateTime asc nulls last, insertedDateTime, salesAmount asc nulls first,
+      foodRating asc nulls first, restRating asc nulls first, serviceRating asc nulls first,
+      year asc nulls first, month asc nulls first, day asc nulls first) as rn
+  from fct_user_place_interaction
+) where rn = 1
+"""
+
+LATEST_PLACE_RECORDS_SQL = """
+select distinct placeId, acceptedPayments, servedCuisines, parkingType, source_file, landed_at
+from (
+  select *, rank() over (partition by placeId order by landed_at desc, source_file desc) as rk
+  from place_details
+) where rk = 1
+"""

@@ -295,3 +295,99 @@ def late_arrivals_job(spark: SparkSession, root: str) -> DataFrame:
 def users_without_visits_job(spark: SparkSession, root: str) -> DataFrame:
     return users_without_visits(_t(spark, root, "users"), _facts(spark, root))
 
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating what each
+# check returns; the tests compare the jobs with it.
+
+_MONEY = "sum(try_cast(salesAmount as decimal(38,9)))"
+
+FACT_KEY_DUPLICATES_SQL = """
+select userId, placeID, visitDate, count(*) as copies, min(insertedDateTime) as first_inserted,
+  max(insertedDateTime) as last_inserted
+from fct_user_place_interaction group by userId, placeID, visitDate having count(*) > 1
+"""
+
+NULL_KEY_FACTS_SQL = """
+select *, concat_ws(',', case when userId is null then 'userId' end,
+  case when placeID is null then 'placeID' end,
+  case when visitDate is null then 'visitDate' end) as missing
+from fct_user_place_interaction
+where userId is null or placeID is null or visitDate is null
+"""
+
+INVALID_AMOUNT_FACTS_SQL = """
+select *, case when salesAmount is null then 'missing' else 'negative' end as reason
+from fct_user_place_interaction where salesAmount is null or salesAmount < 0
+"""
+
+PARTITION_DATE_MISMATCH_SQL = """
+select year, month, day, count(*) as rows,
+  count(*) filter (where visitDate is null or try(make_date(year, month, day)) is null
+    or visitDate <> try(make_date(year, month, day))) as mismatched
+from fct_user_place_interaction group by year, month, day
+"""
+
+ORPHAN_FACT_USERS_SQL = f"""
+select userId, count(*) as facts, {_MONEY}::double as spend
+from fct_user_place_interaction f
+where userId is not null and not exists (select 1 from users u where u.userId = f.userId)
+group by userId
+"""
+
+UNTAGGED_PLACES_SQL = f"""
+select placeID, count(*) as facts, {_MONEY}::double as revenue
+from fct_user_place_interaction f
+where placeID is not null and not exists (select 1 from place_cuisines c where c.placeId = f.placeID)
+group by placeID
+"""
+
+BRIDGE_DUPLICATE_ROWS_SQL = " union all ".join(
+    f"""select '{table}' as bridge, cast({key} as varchar) as key_text, {tag} as tag,
+      count(*) as copies from {table} group by {key}, {tag} having count(*) > 1"""
+    for table, key, tag in (
+        ("place_cuisines", "placeId", "servedCuisines"),
+        ("place_payment_methods", "placeId", "acceptedPayments"),
+        ("place_parking", "placeId", "parkingType"),
+        ("user_cuisines", "userId", "favCuisine"),
+        ("user_payment_methods", "userId", "userPaymentMethods"),
+    )
+)
+
+PROFILE_QUALITY_REPORT_SQL = " union all ".join(
+    f"""select '{c}' as attribute, count(*) as rows, count(*) - count({c}) as nulls,
+      {f"count(*) filter (where {c} = 'unknown')" if c not in NUMBER_COLUMNS else "0::bigint"}
+        as unknowns, count(distinct {c}) as distinct_values from users"""
+    for c in PROFILE_COLUMNS
+)
+
+LATE_ARRIVALS_SQL = """
+select year(visitDateTime)::int as year, month(visitDateTime)::int as month, count(*) as facts,
+  count(*) filter (where epoch_us(insertedDateTime) - epoch_us(visitDateTime) > 604800000000)
+    as late,
+  (count(*) filter (where epoch_us(insertedDateTime) - epoch_us(visitDateTime) > 604800000000))
+    ::double / count(*) as late_share,
+  max(epoch_us(insertedDateTime) - epoch_us(visitDateTime)) / 86400000000.0 as max_delay_days
+from fct_user_place_interaction where visitDateTime is not null group by all
+"""
+
+USERS_WITHOUT_VISITS_SQL = """
+select userId, count(*) as profile_rows from users u
+where userId is not null
+  and not exists (select 1 from fct_user_place_interaction f where f.userId = u.userId)
+group by userId
+"""
+
+FEED_DELIVERY_STATS_SQL = """
+with ud as (select source_file, count(*) as d from (select distinct * from user_details) group by all),
+pd as (select source_file, count(*) as d from (select distinct * from place_details) group by all)
+select 'userDetails' as feed, source_file, count(*) as records, count(distinct userId) as keys,
+  count(*) - count(userId) as null_keys, count(*) - any_value(ud.d) as repeats,
+  min(landed_at) as first_landed, max(landed_at) as last_landed,
+  sum(coalesce(len(placeInteractionDetails), 0))::bigint as visits
+from user_details join ud using (source_file) group by source_file
+union all
+select 'placeDetails', source_file, count(*), count(distinct placeId), count(*) - count(placeId),
+  count(*) - any_value(pd.d), min(landed_at), max(landed_at), 0::bigint
+from place_details join pd using (source_file) group by source_file
+"""

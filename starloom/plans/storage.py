@@ -132,3 +132,24 @@ def _partition_in(parts: list[tuple]):
         cond = cond | one
     return cond
 
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names).
+
+PARTITION_SCAN_SQL = """
+select * from fct_user_place_interaction where year = 2025 and month = 3 and day = 15
+"""
+
+PARTITIONED_APPEND_SQL = "select * from fct_user_place_interaction"
+
+SORTED_PREVIEW_SQL = """
+select row_number() over (order by placeId nulls first, servedCuisines nulls first)::int
+  as position, placeId, servedCuisines
+from place_cuisines order by placeId nulls first, servedCuisines nulls first limit 20
+"""
+
+REPAIR_FACT_PARTITIONS_SQL = """
+select * replace (year(visitDate)::int as year, month(visitDate)::int as month,
+  day(visitDate)::int as day)
+from fct_user_place_interaction
+"""

@@ -335,3 +335,172 @@ def payment_mismatch_job(spark: SparkSession, root: str) -> DataFrame:
 def place_tag_history_job(spark: SparkSession, root: str) -> DataFrame:
     return place_tag_history(_t(spark, root, "place_details"))
 
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating what each
+# question returns; the tests compare the jobs with it.
+
+_MONEY = "sum(try_cast(salesAmount as decimal(38,9)))"
+_KNOWN_CUISINES = """
+pairs as (
+  select distinct placeId, servedCuisines from place_cuisines
+  where placeId is not null and servedCuisines is not null and servedCuisines <> 'unknown'
+)
+"""
+
+PLACES_PER_TAG_SQL = """
+select servedCuisines, count(distinct placeId) as places, count(*) as bridge_rows
+from place_cuisines group by servedCuisines
+"""
+
+CUISINE_PAIRS_SQL = f"""
+with {_KNOWN_CUISINES}
+select a.servedCuisines as tag_a, b.servedCuisines as tag_b, count(*) as places
+from pairs a join pairs b on a.placeId = b.placeId and a.servedCuisines < b.servedCuisines
+group by all
+"""
+
+REVENUE_BY_PAYMENT_METHOD_SQL = f"""
+with p as (
+  select distinct placeId, acceptedPayments from place_payment_methods where placeId is not null
+), f as (
+  select placeID, count(*) as v, {_MONEY} as s from fct_user_place_interaction
+  where placeID is not null group by placeID
+)
+select acceptedPayments, count(*) as places, sum(v)::bigint as visits, sum(s)::double as revenue
+from p join f on p.placeId = f.placeID group by acceptedPayments
+"""
+
+PARKING_SPEND_SQL = f"""
+with p as (
+  select distinct placeId, parkingType from place_parking where placeId is not null
+), f as (
+  select placeID, count(*) as v, {_MONEY} as s, count(salesAmount) as c,
+    sum(serviceRating) as sv, count(serviceRating) as cs
+  from fct_user_place_interaction where placeID is not null group by placeID
+)
+select parkingType, sum(v)::bigint as visits,
+  case when sum(c) > 0 then sum(s)::double / sum(c) end as avg_spend,
+  case when sum(cs) > 0 then sum(sv)::double / sum(cs) end as avg_service
+from p join f on p.placeId = f.placeID group by parkingType
+"""
+
+DAILY_CUISINE_REVENUE_SQL = f"""
+with {_KNOWN_CUISINES}
+select f.visitDate, p.servedCuisines, count(*) as visits, {_MONEY}::double as revenue,
+  count(distinct f.placeID) as places
+from fct_user_place_interaction f join pairs p on p.placeId = f.placeID
+where f.visitDate is not null group by all
+"""
+
+VISIT_HOUR_PROFILE_SQL = f"""
+with {_KNOWN_CUISINES}, c as (
+  select p.servedCuisines, hour(f.visitDateTime)::int as hour, count(*) as visits
+  from fct_user_place_interaction f join pairs p on p.placeId = f.placeID
+  where f.visitDateTime is not null group by all
+)
+select servedCuisines, hour, visits,
+  visits / sum(visits) over (partition by servedCuisines) as share from c
+"""
+
+MEDIAN_SPEND_BY_TAG_SQL = f"""
+with {_KNOWN_CUISINES}
+select p.servedCuisines, count(*) as visits, median(f.salesAmount) as median_spend
+from fct_user_place_interaction f join pairs p on p.placeId = f.placeID
+where f.salesAmount is not null group by p.servedCuisines
+"""
+
+TOP_RATED_PLACES_BY_TAG_SQL = f"""
+with {_KNOWN_CUISINES}, s as (
+  select placeID, avg(foodRating) as score, count(foodRating) as ratings
+  from fct_user_place_interaction where placeID is not null group by placeID
+  having count(foodRating) >= 20
+)
+select * from (
+  select p.servedCuisines, p.placeId, s.score, s.ratings,
+    row_number() over (partition by p.servedCuisines
+      order by s.score desc, s.ratings desc, p.placeId)::int as place_rank
+  from s join pairs p on p.placeId = s.placeID
+) where place_rank <= 5
+"""
+
+USER_CUISINE_AFFINITY_SQL = f"""
+with {_KNOWN_CUISINES}, up as (
+  select userId, placeID, count(*) as n from fct_user_place_interaction
+  where userId is not null and placeID is not null group by userId, placeID
+), ut as (
+  select up.userId, p.servedCuisines as tag, sum(up.n)::bigint as tag_visits
+  from up join pairs p on p.placeId = up.placeID group by all
+), top as (
+  select userId, tag as top_tag, tag_visits from (
+    select *, row_number() over (partition by userId order by tag_visits desc, tag) as rn from ut
+  ) where rn = 1
+), tv as (
+  select userId, sum(n)::bigint as tagged_visits from up
+  where placeID in (select placeId from pairs) group by userId
+)
+select top.userId, top_tag, tag_visits, tagged_visits from top join tv using (userId)
+"""
+
+FAVOURITE_CUISINE_MATCH_SQL = f"""
+with {_KNOWN_CUISINES}, favs as (
+  select distinct userId, favCuisine as tag from user_cuisines
+  where userId is not null and favCuisine is not null and favCuisine <> 'unknown'
+), up as (
+  select userId, placeID, count(*) as n from fct_user_place_interaction
+  where placeID is not null and userId in (select userId from favs) group by userId, placeID
+), m as (
+  select up.*, exists (
+    select 1 from pairs p join favs v on v.tag = p.servedCuisines
+    where p.placeId = up.placeID and v.userId = up.userId
+  ) as hit from up
+)
+select userId, sum(n)::bigint as visits, sum(case when hit then n else 0 end)::bigint as matching,
+  sum(case when hit then n else 0 end)::double / sum(n) as match_share
+from m group by userId
+"""
+
+PAYMENT_MISMATCH_SQL = """
+with u as (
+  select distinct userId, userPaymentMethods as tag from user_payment_methods
+  where userId is not null and userPaymentMethods is not null and userPaymentMethods <> 'unknown'
+), p as (
+  select distinct placeId, acceptedPayments as tag from place_payment_methods
+  where placeId is not null and acceptedPayments is not null and acceptedPayments <> 'unknown'
+), up as (
+  select userId, placeID, count(*) as n from fct_user_place_interaction
+  where userId in (select userId from u) and placeID in (select placeId from p)
+  group by userId, placeID
+), m as (
+  select up.*, not exists (
+    select 1 from u join p on u.tag = p.tag where u.userId = up.userId and p.placeId = up.placeID
+  ) as miss from up
+)
+select placeID, sum(n)::bigint as checked, sum(case when miss then n else 0 end)::bigint as mismatched,
+  sum(case when miss then n else 0 end)::double / sum(n) as mismatch_share
+from m group by placeID
+"""
+
+PLACE_TAG_HISTORY_SQL = """
+with r as (
+  select try_cast(trunc(try_cast(case when regexp_matches(trim(placeId,
+      chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)),
+      '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$')
+    then trim(placeId, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) end
+    as double)) as bigint) as placeId,
+    lower(replace(t, '-', '_')) as tag, landed_at, source_file
+  from (select placeId, unnest(coalesce(servedCuisines, ['unknown'])) as t, landed_at, source_file
+        from place_details)
+), s as (
+  select placeId, landed_at, source_file, list_sort(list_distinct(list(tag))) as tags
+  from r where placeId is not null group by all
+), c as (
+  select *, lag(tags) over (partition by placeId order by landed_at, source_file) as prev from s
+), v as (
+  select placeId, tags, landed_at as valid_from, source_file from c
+  where prev is null or prev <> tags
+)
+select placeId, tags, valid_from,
+  lead(valid_from) over (partition by placeId order by valid_from, source_file) as valid_to
+from v
+"""
