@@ -22,6 +22,7 @@ from starloom.sources.tables import (
     partition_scan,
     read_table,
     sorted_preview,
+    staged_overwrite,
     table_path,
 )
 from starloom.functions.temporal import date_parts
@@ -80,59 +81,74 @@ def repair_fact_partitions(spark: SparkSession, store: str) -> DataFrame:
     """Move every fact of ``store`` into the partition named by its ``visitDate``.
 
     Only partitions holding a disagreeing row are rewritten, together with the
-    partitions those rows move into. The rewritten rows are staged first; the
-    partitions are then replaced through the catalog (``INSERT OVERWRITE`` of each
-    affected partition), so a partition whose rows all move away is emptied by Spark.
-    Running it again finds nothing to do. Returns the repaired table.
+    partitions those rows move into; the partitions are found with semi-joins, not
+    gathered on the driver. The rewritten rows are staged first; the partitions are
+    then replaced through the catalog (``INSERT OVERWRITE`` of each affected
+    partition), so a partition whose rows all move away is emptied by Spark. If such
+    a partition has a NULL value (which a static partition spec cannot name), the
+    whole table is rewritten from the staged copy instead. Running it again finds
+    nothing to do. Returns the repaired table.
     """
     session.prepare(spark)
     path = table_path(store, "fct_user_place_interaction")
     facts = spark.read.schema(FACT_SCHEMA).parquet(path)
-    bad = [tuple(r) for r in facts.where(disagreeing(facts)).select(*PARTITION_COLUMNS).distinct().collect()]
-    if not bad:
+    bad = facts.where(disagreeing(facts)).select(*PARTITION_COLUMNS).distinct()
+    if bad.isEmpty():
         return facts
-    in_bad = _partition_in(bad)
-    moved = with_parts_from_visit_date(facts.where(in_bad))
-    targets = [tuple(r) for r in moved.select(*PARTITION_COLUMNS).distinct().collect()]
-    untouched_rows = facts.where(_partition_in(targets) & ~in_bad)
-    rewritten = moved.unionByName(untouched_rows)
-
+    moved = with_parts_from_visit_date(_in_partitions(facts, bad))
+    targets = moved.select(*PARTITION_COLUMNS).distinct()
+    untouched = _not_in_partitions(_in_partitions(facts, targets), bad)
     staging = session.scratch_path(spark, "repair")
-    rewritten.write.mode("errorifexists").parquet(staging)
+    moved.unionByName(untouched).write.mode("errorifexists").parquet(staging)
+    staged = spark.read.schema(FACT_SCHEMA).parquet(staging)
+
+    emptied = [tuple(r) for r in _not_in_partitions(bad, targets).collect()]
+    if any(v is None for part in emptied for v in part):
+        whole = with_parts_from_visit_date(facts)
+        return staged_overwrite(spark, whole, path, PARTITION_COLUMNS)
 
     name = f"facts_{uuid.uuid4().hex[:10]}"
-    spark.sql(
-        f"CREATE TABLE {name} ({', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in FACT_SCHEMA.fields)})"
-        f" USING parquet PARTITIONED BY ({', '.join(PARTITION_COLUMNS)}) LOCATION '{path}'"
-    )
+    create_table(spark, name, FACT_SCHEMA, path, PARTITION_COLUMNS)
     spark.catalog.recoverPartitions(name)
-    staged = spark.read.schema(FACT_SCHEMA).parquet(staging)
     staged.createOrReplaceTempView(f"{name}_staged")
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (year, month, day) SELECT * FROM {name}_staged")
-    emptied = [p for p in bad if p not in set(targets)]
-    for y, m, d in emptied:
-        spec = ", ".join(
-            f"{c} = {v}" for c, v in zip(PARTITION_COLUMNS, (y, m, d))
-        )
+    try:
         spark.sql(
-            f"INSERT OVERWRITE TABLE {name} PARTITION ({spec}) "
-            f"SELECT {', '.join(FACT_COLUMNS[:-3])} FROM {name}_staged WHERE false"
+            f"INSERT OVERWRITE TABLE {name} PARTITION (year, month, day) "
+            f"SELECT * FROM {name}_staged"
         )
-    spark.sql(f"DROP TABLE {name}")
+        for part in emptied:
+            spec = ", ".join(f"{c} = {v}" for c, v in zip(PARTITION_COLUMNS, part))
+            spark.sql(
+                f"INSERT OVERWRITE TABLE {name} PARTITION ({spec}) "
+                f"SELECT {', '.join(FACT_COLUMNS[:-3])} FROM {name}_staged WHERE false"
+            )
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
     return spark.read.schema(FACT_SCHEMA).parquet(path)
 
 
-def _partition_in(parts: list[tuple]):
-    cond = F.lit(False)
-    for p in parts:
-        one = F.lit(True)
-        for c, v in zip(PARTITION_COLUMNS, p):
-            one = one & F.col(c).eqNullSafe(F.lit(v))
-        cond = cond | one
+def _renamed(parts: DataFrame) -> DataFrame:
+    return parts.select(*[F.col(c).alias(f"_p_{c}") for c in PARTITION_COLUMNS])
+
+
+def _same_partition_cond():
+    cond = None
+    for c in PARTITION_COLUMNS:
+        one = F.col(c).eqNullSafe(F.col(f"_p_{c}"))
+        cond = one if cond is None else cond & one
     return cond
 
 
+def _in_partitions(df: DataFrame, parts: DataFrame) -> DataFrame:
+    return df.join(_renamed(parts), _same_partition_cond(), "left_semi")
+
+
+def _not_in_partitions(df: DataFrame, parts: DataFrame) -> DataFrame:
+    return df.join(_renamed(parts), _same_partition_cond(), "left_anti")
+
 
 # Reference SQL (DuckDB dialect, tables as views under their names).
 

@@ -29,12 +29,12 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a stored table; known tables get their declared column order."""
-    df = spark.read.parquet(table_path(root, name))
+    """Read a stored table; known tables are read with their declared schema (no
+    inference, and an empty partitioned table still has its columns)."""
     schema = TABLE_SCHEMAS.get(name)
-    if schema is not None and set(schema.fieldNames()) <= set(df.columns):
-        df = df.select(*schema.fieldNames())
-    return df
+    if schema is None:
+        return spark.read.parquet(table_path(root, name))
+    return spark.read.schema(schema).parquet(table_path(root, name))
 
 
 def _fs_and_path(spark: SparkSession, path: str):
