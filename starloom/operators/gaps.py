@@ -45,14 +45,38 @@ def mean_gap_hours(
 
 def with_next_event(
     df: DataFrame,
-    partition: Sequence[str],
+    key: str,
     order: Sequence[Column],
     ts: str,
     next_name: str = "next_visit_time",
     gap_name: str = "gap_hours",
 ) -> DataFrame:
-    """Add the next row's ``ts`` within the partition (NULL for the last row) and the
-    whole-second gap to it in hours."""
-    w = Window.partitionBy(*partition).orderBy(*order)
-    nxt = F.lead(F.col(ts)).over(w)
-    return df.withColumn(next_name, nxt).withColumn(gap_name, hours_between(ts, next_name))
+    """Add the next row's ``ts`` for the same ``key`` (NULL for the key's last row; a
+    NULL key is one group) and the whole-second gap to it in hours.
+
+    ``order`` must sort by ``ts`` first (NULLs first). A plain window per key would
+    sort all of a key's rows in one task, so a key holding a large share of the rows
+    would stall the job. Rows are windowed per (key, day of ``ts``) instead; the last
+    row of each day takes the first time of the key's next day with rows, found from
+    one aggregated row per (key, day).
+    """
+    day = "_event_day"
+    # Keys wrapped in structs are never NULL, and two wrapped NULLs are equal, so they
+    # serve as ordinary equi-join and partitioning keys for NULL keys and days too.
+    dated = df.withColumn(day, F.to_date(F.col(ts))).withColumn(
+        "_key_day", F.struct(F.col(key).alias("k"), F.col(day).alias("d"))
+    )
+    within = Window.partitionBy("_key_day").orderBy(*order)
+    rows = dated.withColumn("_next_same_day", F.lead(F.col(ts)).over(within)).withColumn(
+        "_last_of_day", F.lead(F.lit(1)).over(within).isNull()
+    )
+    days = dated.groupBy(key, day).agg(F.min(ts).alias("_first_time"))
+    across = Window.partitionBy(key).orderBy(F.col(day).asc_nulls_first())
+    following = days.select(
+        F.struct(F.col(key).alias("k"), F.col(day).alias("d")).alias("_key_day"),
+        F.lead("_first_time").over(across).alias("_next_day_first"),
+    )
+    joined = rows.join(following, "_key_day")
+    nxt = F.when(F.col("_last_of_day"), F.col("_next_day_first")).otherwise(F.col("_next_same_day"))
+    out = joined.withColumn(next_name, nxt).withColumn(gap_name, hours_between(ts, next_name))
+    return out.drop("_key_day", day, "_next_same_day", "_last_of_day", "_next_day_first")

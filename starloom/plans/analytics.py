@@ -178,7 +178,7 @@ def next_visit(facts: DataFrame) -> DataFrame:
         F.col("salesAmount").asc_nulls_first(),
     ]
     cols = facts.select("userId", "placeID", "visitDateTime", "insertedDateTime", "salesAmount")
-    out = with_next_event(cols, ["userId"], order, "visitDateTime")
+    out = with_next_event(cols, "userId", order, "visitDateTime")
     return out.select(
         "userId", "placeID", "visitDateTime", "insertedDateTime", "next_visit_time", "gap_hours"
     )
