@@ -61,14 +61,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
 def weighted_pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-12,
-    max_rounds: int = 300,
+    rel_tol: float = 1e-5,
+    max_rounds: int = 500,
 ) -> DataFrame:
     """``node, score`` on an undirected weighted graph (columns ``src, dst, w``).
 
     Solves r(i) = (1 - d) / N + d * sum_j r(j) * w(i, j) / W(j) by power iteration,
-    where W(j) is the total weight at j; stops when the L1 change of a round falls
-    below ``tol``. Scores sum to 1.
+    where W(j) is the total weight at j. Every score is at least (1 - d) / N, and the
+    remaining error is at most d / (1 - d) times the L1 change of the last round, so
+    iteration stops once that change falls below ``rel_tol * (1 - d) / N`` (the
+    change is measured at each checkpoint). Scores sum to 1.
     """
     directed = edges.select("src", "dst", "w").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "w")
@@ -85,6 +87,7 @@ def weighted_pagerank(
         return nodes.select("node", F.lit(None).cast("double").alias("score"))
     ranks = nodes.select("node", F.lit(1.0 / n).alias("score"))
     base = (1.0 - damping) / n
+    tol = rel_tol * base
     for round_no in range(1, max_rounds + 1):
         flow = transitions.join(ranks, transitions["src"] == ranks["node"]).groupBy("dst").agg(
             F.sum(F.col("score") * F.col("p")).alias("inflow")
@@ -95,8 +98,9 @@ def weighted_pagerank(
             F.col("score").alias("_old"),
         )
         new = _cut(new, round_no)
-        delta = new.agg(F.sum(F.abs(F.col("score") - F.col("_old")))).first()[0]
         ranks = new.select("node", "score")
-        if delta is not None and delta < tol:
-            break
+        if round_no % CHECKPOINT_EVERY == 0:
+            delta = new.agg(F.sum(F.abs(F.col("score") - F.col("_old")))).first()[0]
+            if delta is not None and delta < tol:
+                break
     return ranks

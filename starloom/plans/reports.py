@@ -24,7 +24,7 @@ from starloom.functions.numbers import money
 from starloom.functions.text import is_known_tag
 from starloom.operators.gaps import SINGLE_VISIT_SENTINEL, mean_gap_hours
 from starloom.operators.ranking import nth_per_group, ranked, top_k_per_group
-from starloom.sources.tables import parquet_export, partition_scan, read_table
+from starloom.sources.tables import parquet_export, partition_scan, path_exists, read_table
 
 TAG = "servedCuisines"
 DEFAULT_GAP_DAY = dt.date(2025, 3, 15)
@@ -170,7 +170,12 @@ def export_reports(
     day: dt.date | str = DEFAULT_GAP_DAY,
 ) -> DataFrame:
     """Write each report to ``<out_dir>/question_N``; return ``report, rows`` as read
-    back from the written folders."""
+    back from the written folders. With the default mode nothing is written when any
+    of the three folders exists already."""
+    if mode in ("error", "errorifexists"):
+        taken = [n for n in REPORT_FOLDERS if path_exists(spark, f"{out_dir.rstrip('/')}/{n}")]
+        if taken:
+            raise FileExistsError(f"report folders already exist under {out_dir}: {taken}")
     counts = []
     for name, df in reports(facts, bridge, n, day).items():
         path = f"{out_dir.rstrip('/')}/{name}"

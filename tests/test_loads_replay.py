@@ -1,7 +1,7 @@
 """The one-pass loads equal applying the deliveries one at a time, oldest first.
 
-The replay below is a plain Python loop over deliveries (the reference behaviour of
-a load run per delivery); the loads fold every delivery in one Spark pass.
+The replay below is a plain Python loop over deliveries, as if one load ran per
+delivery; the loads fold every delivery in one Spark pass.
 """
 
 from __future__ import annotations
