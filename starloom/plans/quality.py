@@ -391,3 +391,18 @@ select 'placeDetails', source_file, count(*), count(distinct placeId), count(*)
   count(*) - any_value(pd.d), min(landed_at), max(landed_at), 0::bigint
 from place_details join pd using (source_file) group by source_file
 """
+
+
+def _profile_changes_sql() -> str:
+    from starloom.plans.merges import _latest_profiles_sql
+
+    per_attribute = " union all ".join(
+        f"""select '{c}' as attribute, count(*) as pairs,
+          count(*) filter (where s.{c} is distinct from i.{c}) as changed
+        from users s join i on s.userId = i.userId"""
+        for c in PROFILE_COLUMNS
+    )
+    return f"with i as ({_latest_profiles_sql()}) {per_attribute}"
+
+
+PROFILE_CHANGES_SQL = _profile_changes_sql()
