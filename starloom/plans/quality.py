@@ -251,12 +251,23 @@ def fact_key_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
     return fact_key_duplicates(_facts(spark, root))
 
 
-def null_key_facts_job(spark: SparkSession, root: str) -> DataFrame:
-    return null_key_facts(_facts(spark, root))
+def to_side_table(spark: SparkSession, rows: DataFrame, path: str | None, label: str) -> DataFrame:
+    """Append quarantined rows to a side table (a new one under the work folder when
+    no path is given) and return what was written."""
+    path = path or session.scratch_path(spark, label)
+    rows.write.mode("append").parquet(path)
+    return spark.read.parquet(path)
 
 
-def invalid_amount_facts_job(spark: SparkSession, root: str) -> DataFrame:
-    return invalid_amount_facts(_facts(spark, root))
+def null_key_facts_job(spark: SparkSession, root: str, side_table: str | None = None) -> DataFrame:
+    return to_side_table(spark, null_key_facts(_facts(spark, root)), side_table, "null-key-facts")
+
+
+def invalid_amount_facts_job(
+    spark: SparkSession, root: str, side_table: str | None = None
+) -> DataFrame:
+    rows = invalid_amount_facts(_facts(spark, root))
+    return to_side_table(spark, rows, side_table, "invalid-amount-facts")
 
 
 def partition_date_mismatch_job(spark: SparkSession, root: str) -> DataFrame:
