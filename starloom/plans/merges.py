@@ -53,6 +53,7 @@ from starloom.sources.tables import (
     conform,
     partitioned_append,
     read_table,
+    remove_own_path,
     staged_overwrite,
     table_path,
 )
@@ -186,13 +187,23 @@ def append_facts_in_store(
     spark: SparkSession, store: str, batch: DataFrame
 ) -> DataFrame:
     """Append the batch facts that are not stored yet into their day partitions and
-    return exactly the appended rows (read back from a staged copy)."""
+    return exactly the appended rows.
+
+    The batch is staged first, so its days and its rows come from one computation
+    (and a lost executor re-reads the staged copy instead of re-deriving the batch);
+    the new facts are staged too, so appending to the table cannot change which rows
+    count as new while they are written.
+    """
+    schema = TABLE_SCHEMAS["fct_user_place_interaction"]
     stored = _stored(spark, store, "fct_user_place_interaction")
-    fresh = conform(new_facts(stored, batch), TABLE_SCHEMAS["fct_user_place_interaction"])
+    staged_batch = session.scratch_path(spark, "fact-batch")
+    conform(batch, schema).write.mode("errorifexists").parquet(staged_batch)
+    fresh = new_facts(stored, spark.read.schema(schema).parquet(staged_batch))
     staging = session.scratch_path(spark, "new-facts")
     fresh.write.mode("errorifexists").parquet(staging)
-    appended = spark.read.parquet(staging)
+    appended = spark.read.schema(schema).parquet(staging)
     partitioned_append(appended, table_path(store, "fct_user_place_interaction"))
+    remove_own_path(spark, staged_batch)
     return appended
 
 
