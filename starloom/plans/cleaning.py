@@ -45,7 +45,7 @@ from starloom.sources.schemas import (
     PLACE_BRIDGES,
     USER_BRIDGES,
 )
-from starloom.sources.tables import read_table
+from starloom.sources.tables import read_table, spread
 
 # Load time stamped on facts when the caller gives none.
 DEFAULT_LOADED_AT = dt.datetime(2025, 7, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -199,7 +199,7 @@ def category_vocabulary(user_feed: DataFrame) -> DataFrame:
 
 def _feed(spark: SparkSession, root: str, name: str) -> DataFrame:
     session.prepare(spark)
-    return read_table(spark, root, name)
+    return spread(read_table(spark, root, name))
 
 
 def clean_profiles_job(spark: SparkSession, root: str) -> DataFrame:

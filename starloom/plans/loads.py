@@ -48,7 +48,7 @@ from starloom.sources.schemas import (
     USER_BRIDGES,
     USERS_COLUMNS,
 )
-from starloom.sources.tables import conform, read_table, staged_overwrite, table_path
+from starloom.sources.tables import conform, read_table, spread, staged_overwrite, table_path
 
 log = logging.getLogger(__name__)
 
@@ -101,7 +101,7 @@ def _write(spark: SparkSession, store: str, table: str, df: DataFrame) -> DataFr
 def load_places(spark: SparkSession, store: str, place_feed: DataFrame) -> DataFrame:
     """Fold place deliveries into the three bridges of ``store``; returns the final
     rows as ``bridge, placeId, tag``."""
-    place_feed = place_feed.persist()
+    place_feed = spread(place_feed).persist()
     missing = null_key_records(place_feed, place_key("placeId"))
     log.info("place feed: %d records without a usable placeId", missing)
     stored = {t: read_table(spark, store, t) for t, _ in PLACE_BRIDGES.values()}
@@ -119,7 +119,7 @@ def load_users(
     """Fold user deliveries into users, both user bridges and the facts of ``store``.
 
     Returns ``table_name, rows, new_rows`` (final count, and final minus stored)."""
-    user_feed = user_feed.persist()
+    user_feed = spread(user_feed).persist()
     missing = null_key_records(user_feed, F.col("userId"))
     log.info("user feed: %d records without a userId", missing)
     names = ["users", *[t for t, _ in USER_BRIDGES.values()], "fct_user_place_interaction"]

@@ -54,6 +54,7 @@ from starloom.sources.tables import (
     partitioned_append,
     read_table,
     remove_own_path,
+    spread,
     staged_overwrite,
     table_path,
 )
@@ -210,7 +211,7 @@ def append_facts_in_store(
 def flatten_and_append_in_store(
     spark: SparkSession, store: str, user_feed: DataFrame, loaded_at: dt.datetime | None = None
 ) -> DataFrame:
-    return append_facts_in_store(spark, store, flatten_facts(user_feed, loaded_at))
+    return append_facts_in_store(spark, store, flatten_facts(spread(user_feed), loaded_at))
 
 
 # Jobs over a store folder: (spark, root) -> DataFrame, computed without writing.
