@@ -53,8 +53,6 @@ from starloom.sources.tables import (
     conform,
     partitioned_append,
     read_table,
-    remove_own_path,
-    spread,
     staged_overwrite,
     table_path,
 )
@@ -190,28 +188,24 @@ def append_facts_in_store(
     """Append the batch facts that are not stored yet into their day partitions and
     return exactly the appended rows.
 
-    The batch is staged first, so its days and its rows come from one computation
-    (and a lost executor re-reads the staged copy instead of re-deriving the batch);
-    the new facts are staged too, so appending to the table cannot change which rows
-    count as new while they are written.
+    The batch's days are read from a projection of the batch (Catalyst prunes it to
+    the parsed visit days); the new facts are staged before the append, so appending
+    to the table cannot change which rows count as new while they are written.
     """
     schema = TABLE_SCHEMAS["fct_user_place_interaction"]
     stored = _stored(spark, store, "fct_user_place_interaction")
-    staged_batch = session.scratch_path(spark, "fact-batch")
-    conform(batch, schema).write.mode("errorifexists").parquet(staged_batch)
-    fresh = new_facts(stored, spark.read.schema(schema).parquet(staged_batch))
+    fresh = conform(new_facts(stored, batch), schema)
     staging = session.scratch_path(spark, "new-facts")
     fresh.write.mode("errorifexists").parquet(staging)
     appended = spark.read.schema(schema).parquet(staging)
     partitioned_append(appended, table_path(store, "fct_user_place_interaction"))
-    remove_own_path(spark, staged_batch)
     return appended
 
 
 def flatten_and_append_in_store(
     spark: SparkSession, store: str, user_feed: DataFrame, loaded_at: dt.datetime | None = None
 ) -> DataFrame:
-    return append_facts_in_store(spark, store, flatten_facts(spread(user_feed), loaded_at))
+    return append_facts_in_store(spark, store, flatten_facts(user_feed, loaded_at))
 
 
 # Jobs over a store folder: (spark, root) -> DataFrame, computed without writing.

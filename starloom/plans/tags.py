@@ -266,6 +266,40 @@ def place_tag_history(place_feed: DataFrame, list_col: str = TAG) -> DataFrame:
     )
 
 
+def _delivery_tag_sets(place_feed: DataFrame, list_col: str) -> DataFrame:
+    """Per (place, delivery) that produced bridge rows: the sorted distinct tags."""
+    rows = place_bridge_rows(place_feed, list_col, "landed_at", "source_file").where(
+        F.col("placeId").isNotNull()
+    )
+    tag = rows.columns[1]
+    return rows.groupBy("placeId", "landed_at", "source_file").agg(
+        F.array_sort(F.collect_set(tag)).alias("tags")
+    )
+
+
+def place_tag_churn(place_feed: DataFrame, list_col: str = TAG) -> DataFrame:
+    """Per place-feed delivery: places it re-tagged, how many of them changed their
+    tag set against their previous delivery, and how many tags were added and removed
+    (a place's first delivery adds all its tags). Deliveries whose lists were all
+    empty re-tag nothing and do not appear."""
+    sets = _delivery_tag_sets(place_feed, list_col)
+    w = Window.partitionBy("placeId").orderBy("landed_at", "source_file")
+    prev = F.lag("tags").over(w)
+    diffs = sets.select(
+        "landed_at",
+        "source_file",
+        F.coalesce(prev != F.col("tags"), F.lit(True)).alias("_changed"),
+        F.size(F.array_except("tags", F.coalesce(prev, F.array().cast("array<string>")))).alias("_added"),
+        F.size(F.array_except(F.coalesce(prev, F.array().cast("array<string>")), "tags")).alias("_removed"),
+    )
+    return diffs.groupBy("source_file", "landed_at").agg(
+        F.count(F.lit(1)).alias("places"),
+        F.count(F.when(F.col("_changed"), 1)).alias("changed_places"),
+        F.sum("_added").cast("bigint").alias("tags_added"),
+        F.sum("_removed").cast("bigint").alias("tags_removed"),
+    )
+
+
 # Jobs over a store folder: (spark, root) -> DataFrame.
 
 
@@ -336,6 +370,10 @@ def place_tag_history_job(spark: SparkSession, root: str) -> DataFrame:
     return place_tag_history(_t(spark, root, "place_details"))
 
 
+def place_tag_churn_job(spark: SparkSession, root: str) -> DataFrame:
+    return place_tag_churn(_t(spark, root, "place_details"))
+
+
 
 # Reference SQL (DuckDB dialect, tables as views under their names) stating what each
 # question returns; the tests compare the jobs with it.
@@ -481,7 +519,7 @@ select placeID, sum(n)::bigint as checked, sum(case when miss then n else 0 end)
 from m group by placeID
 """
 
-PLACE_TAG_HISTORY_SQL = """
+_TAG_SETS_SQL = """
 with r as (
   select try_cast(trunc(try_cast(case when regexp_matches(trim(placeId,
       chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)),
@@ -496,7 +534,11 @@ with r as (
   from r where placeId is not null group by all
 ), c as (
   select *, lag(tags) over (partition by placeId order by landed_at, source_file) as prev from s
-), v as (
+)
+"""
+
+PLACE_TAG_HISTORY_SQL = _TAG_SETS_SQL + """
+, v as (
   select placeId, tags, landed_at as valid_from, source_file from c
   where prev is null or prev <> tags
 )
@@ -504,3 +546,11 @@ select placeId, tags, valid_from,
   lead(valid_from) over (partition by placeId order by valid_from, source_file) as valid_to
 from v
 """
+
+PLACE_TAG_CHURN_SQL = _TAG_SETS_SQL + """
+select source_file, landed_at, count(*) as places,
+  count(*) filter (where prev is null or prev <> tags) as changed_places,
+  sum(len(list_filter(tags, lambda t: not list_contains(coalesce(prev, []), t))))::bigint as tags_added,
+  sum(len(list_filter(coalesce(prev, []), lambda t: not list_contains(tags, t))))::bigint as tags_removed
+from c group by source_file, landed_at
+"""

@@ -17,11 +17,11 @@ import datetime as dt
 import uuid
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.sources.schemas import FACT_COLUMNS, PARTITION_COLUMNS, TABLE_SCHEMAS
+from starloom.sources.schemas import PARTITION_COLUMNS, TABLE_SCHEMAS
 
 
 def table_path(root: str, name: str) -> str:
@@ -162,17 +162,6 @@ def sorted_preview(df: DataFrame, order: Iterable[str], n: int = 20) -> DataFram
     The limit is the feature here. ``orderBy`` + ``limit`` plans as a per-partition
     top-n followed by a merge of n rows per partition, never a full sort.
     """
-    cols = list(order)
-    top = df.orderBy(*[F.col(c).asc_nulls_first() for c in cols]).limit(n)
-    w = _position_window(cols)
-    return top.select(F.row_number().over(w).alias("position"), *df.columns)
-
-
-def _position_window(cols: list[str]):
-    from pyspark.sql import Window
-
-    return Window.orderBy(*[F.col(c).asc_nulls_first() for c in cols])
-
-
-def fact_columns(df: DataFrame) -> DataFrame:
-    return df.select(*FACT_COLUMNS)
+    keys = [F.col(c).asc_nulls_first() for c in order]
+    top = df.orderBy(*keys).limit(n)
+    return top.select(F.row_number().over(Window.orderBy(*keys)).alias("position"), *df.columns)

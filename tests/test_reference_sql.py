@@ -72,6 +72,7 @@ CASES = {
     "favourite_cuisine_match": (tags.favourite_cuisine_match_job, tags.FAVOURITE_CUISINE_MATCH_SQL),
     "payment_mismatch": (tags.payment_mismatch_job, tags.PAYMENT_MISMATCH_SQL),
     "place_tag_history": (tags.place_tag_history_job, tags.PLACE_TAG_HISTORY_SQL),
+    "place_tag_churn": (tags.place_tag_churn_job, tags.PLACE_TAG_CHURN_SQL),
     "place_pair_co_visits": (graph.place_pair_co_visits_job, graph.PLACE_PAIR_CO_VISITS_SQL),
 }
 
