@@ -24,7 +24,7 @@ import datetime as dt
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom import session
@@ -45,6 +45,7 @@ from starloom.sources.schemas import (
     FACT_KEY,
     PARTITION_COLUMNS,
     PLACE_BRIDGES,
+    PROFILE_COLUMNS,
     TABLE_SCHEMAS,
     USER_BRIDGES,
     USERS_COLUMNS,
@@ -132,6 +133,40 @@ def dedupe_facts(facts: DataFrame) -> DataFrame:
     return first_per_key(facts.select(*FACT_COLUMNS), FACT_KEY, order)
 
 
+def user_profile_history(user_feed: DataFrame) -> DataFrame:
+    """Versioned (type-2) history of each user's cleaned profile across deliveries.
+
+    A delivery's state for a user is the set of distinct cleaned profiles it carries
+    for that user; a new version starts whenever the state differs from the user's
+    previous delivery. One row per (version, profile in it): the user, the profile,
+    ``valid_from`` (the delivery's landing time), ``valid_to`` (the next version's,
+    NULL for the current one) and the delivering file. Users without a key are left
+    out. States are collected per (user, delivery), which holds a handful of records.
+    """
+    cleaned = clean_profiles(user_feed).where(F.col("userId").isNotNull())
+    profile = F.struct(*[F.col(c) for c in PROFILE_COLUMNS])
+    states = cleaned.groupBy("userId", *DELIVERY_ORDER).agg(
+        F.array_sort(F.collect_set(profile)).alias("_state")
+    )
+    w = Window.partitionBy("userId").orderBy(*DELIVERY_ORDER)
+    prev = F.lag("_state").over(w)
+    versions = states.withColumn("_prev", prev).where(
+        F.col("_prev").isNull() | (F.col("_prev") != F.col("_state"))
+    )
+    wv = Window.partitionBy("userId").orderBy(*DELIVERY_ORDER)
+    versions = versions.select(
+        "userId", "_state", F.col("landed_at").alias("valid_from"),
+        F.lead("landed_at").over(wv).alias("valid_to"), "source_file",
+    )
+    rows = versions.select(
+        "userId", F.explode("_state").alias("_p"), "valid_from", "valid_to", "source_file"
+    )
+    return rows.select(
+        "userId", *[F.col(f"_p.{c}").alias(c) for c in PROFILE_COLUMNS],
+        "valid_from", "valid_to", "source_file",
+    )
+
+
 def latest_place_records(place_feed: DataFrame) -> DataFrame:
     """The records of each place key (text as given, NULL one group) from its latest
     delivery; identical records count once."""
@@ -221,6 +256,11 @@ def dedupe_facts_job(spark: SparkSession, root: str) -> DataFrame:
     return dedupe_facts(facts)
 
 
+def user_profile_history_job(spark: SparkSession, root: str) -> DataFrame:
+    (feed,) = _tables(spark, root, "user_details")
+    return user_profile_history(feed)
+
+
 def latest_place_records_job(spark: SparkSession, root: str) -> DataFrame:
     (feed,) = _tables(spark, root, "place_details")
     return latest_place_records(feed)
@@ -303,3 +343,28 @@ from (
   from place_details
 ) where rk = 1
 """
+
+
+def _profile_history_sql() -> str:
+    from starloom.plans.cleaning import CLEAN_PROFILES_SQL
+
+    fields = ", ".join(f"{c} := {c}" for c in PROFILE_COLUMNS)
+    outs = ", ".join(f"p.{c} as {c}" for c in PROFILE_COLUMNS)
+    return f"""
+with c as (select * from ({CLEAN_PROFILES_SQL}) where userId is not null),
+s as (
+  select userId, landed_at, source_file, list_sort(list_distinct(list(struct_pack({fields}))))
+    as st
+  from c group by userId, landed_at, source_file
+), l as (
+  select *, lag(st) over (partition by userId order by landed_at, source_file) as prev from s
+), v as (
+  select userId, st, landed_at as valid_from, source_file,
+    lead(landed_at) over (partition by userId order by landed_at, source_file) as valid_to
+  from l where prev is null or prev is distinct from st
+)
+select userId, {outs}, valid_from, valid_to, source_file
+from (select userId, unnest(st) as p, valid_from, valid_to, source_file from v)"""
+
+
+USER_PROFILE_HISTORY_SQL = _profile_history_sql()

@@ -24,6 +24,7 @@ CASES = {
     "category_vocabulary": (cleaning.category_vocabulary_job, cleaning.CATEGORY_VOCABULARY_SQL),
     "dedupe_facts": (merges.dedupe_facts_job, merges.DEDUPE_FACTS_SQL),
     "latest_place_records": (merges.latest_place_records_job, merges.LATEST_PLACE_RECORDS_SQL),
+    "user_profile_history": (merges.user_profile_history_job, merges.USER_PROFILE_HISTORY_SQL),
     "partition_scan": (storage.partition_scan_job, storage.PARTITION_SCAN_SQL),
     "sorted_preview": (storage.sorted_preview_job, storage.SORTED_PREVIEW_SQL),
     "fact_key_duplicates": (quality.fact_key_duplicates_job, quality.FACT_KEY_DUPLICATES_SQL),
