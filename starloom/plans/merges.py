@@ -11,6 +11,7 @@ Pure DataFrame forms (stored + batch -> result) for each load rule:
   never changed, and a late fact goes to its own (old) day.
 - ``dedupe_facts``: repair a fact table that already holds repeated keys.
 - ``latest_place_records``: the last delivered record of each place as given.
+- ``user_profile_history``: the type-2 history that the type-1 dimension forgets.
 
 Store forms (``*_in_store``) apply the same rules to a store folder: the result is
 staged and then replaces the stored table, and new facts are appended into their
