@@ -36,10 +36,12 @@ def number_text(c: Column | str) -> Column:
 
 
 def lenient_double(c: Column | str) -> Column:
+    """The number as a double, or NULL."""
     return number_text(c).try_cast("double")
 
 
 def lenient_float(c: Column | str) -> Column:
+    """The number as a 32-bit float, or NULL."""
     return number_text(c).try_cast("double").try_cast("float")
 
 

@@ -25,6 +25,7 @@ def _cut(df: DataFrame, round_no: int) -> DataFrame:
 
 
 def both_directions(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """Each undirected edge as two directed ones."""
     return edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).unionByName(
         edges.select(F.col(dst).alias("src"), F.col(src).alias("dst"))
     )

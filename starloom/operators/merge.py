@@ -30,6 +30,7 @@ def _null_safe_match(left: str, right: str, keys: Sequence[str]) -> Column:
 
 
 def distinct_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct key tuples of ``df``."""
     return df.select(*keys).distinct()
 
 

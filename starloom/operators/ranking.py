@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 def ranked(
     df: DataFrame, group: Sequence[str], order: Sequence[Column], name: str = "rank"
 ) -> DataFrame:
+    """Number rows within each group by ``order`` (``row_number``)."""
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(name, F.row_number().over(w))
 
@@ -25,10 +26,12 @@ def ranked(
 def top_k_per_group(
     df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int, name: str = "rank"
 ) -> DataFrame:
+    """The first ``k`` rows of each group by ``order``."""
     return ranked(df, group, order, name).where(F.col(name) <= k)
 
 
 def nth_per_group(
     df: DataFrame, group: Sequence[str], order: Sequence[Column], n: int, name: str = "rank"
 ) -> DataFrame:
+    """Exactly the ``n``-th row of each group by ``order``; groups with fewer rows give none."""
     return ranked(df, group, order, name).where(F.col(name) == n)

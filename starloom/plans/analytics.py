@@ -20,6 +20,7 @@ from starloom.sources.tables import read_table
 
 
 def daily_place_revenue(facts: DataFrame) -> DataFrame:
+    """Per (visit day, place): visits, exact revenue and distinct visitors."""
     f = facts.where(F.col("placeID").isNotNull() & F.col("visitDate").isNotNull())
     return f.groupBy("visitDate", "placeID").agg(
         F.count(F.lit(1)).alias("visits"),
@@ -29,6 +30,7 @@ def daily_place_revenue(facts: DataFrame) -> DataFrame:
 
 
 def daily_active_users(facts: DataFrame) -> DataFrame:
+    """Per visit day: visits, distinct active users and distinct places."""
     f = facts.where(F.col("visitDate").isNotNull())
     return f.groupBy("visitDate").agg(
         F.count(F.lit(1)).alias("visits"),
@@ -38,6 +40,7 @@ def daily_active_users(facts: DataFrame) -> DataFrame:
 
 
 def user_visit_summary(facts: DataFrame) -> DataFrame:
+    """Per user: visits, distinct places and days, exact spend, first and last visit."""
     f = facts.where(F.col("userId").isNotNull())
     return f.groupBy("userId").agg(
         F.count(F.lit(1)).alias("visits"),
@@ -50,6 +53,7 @@ def user_visit_summary(facts: DataFrame) -> DataFrame:
 
 
 def place_rating_summary(facts: DataFrame) -> DataFrame:
+    """Per place: visits, rated visits and the mean of each rating."""
     f = facts.where(F.col("placeID").isNotNull())
     return f.groupBy("placeID").agg(
         F.count(F.lit(1)).alias("visits"),
@@ -82,6 +86,7 @@ def _first_days(user_days: DataFrame) -> DataFrame:
 
 
 def new_vs_returning_users(facts: DataFrame) -> DataFrame:
+    """Per visit day: users on their first day, and users seen on an earlier day."""
     days = _user_days(facts)
     tagged = days.join(_first_days(days), "userId")
     return tagged.groupBy("visitDate").agg(
@@ -114,6 +119,7 @@ def cohort_retention(facts: DataFrame) -> DataFrame:
 
 
 def top_spenders_by_month(facts: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` users with the highest spend in each visit month, ties by user key."""
     f = facts.where(
         F.col("userId").isNotNull() & F.col("visitDate").isNotNull() & F.col("salesAmount").isNotNull()
     )
@@ -126,6 +132,7 @@ def top_spenders_by_month(facts: DataFrame, k: int = 10) -> DataFrame:
 
 
 def user_place_loyalty(facts: DataFrame) -> DataFrame:
+    """Per user: the most visited place (ties by key), its visits, all visits, places, and its share."""
     f = facts.where(F.col("userId").isNotNull() & F.col("placeID").isNotNull())
     pairs = f.groupBy("userId", "placeID").agg(F.count(F.lit(1)).alias("n"))
     fav = first_per_key(pairs, ["userId"], [-F.col("n"), F.col("placeID")]).select(
@@ -206,10 +213,12 @@ def _spend_by_user_attribute(facts: DataFrame, users: DataFrame, attribute, name
 
 
 def spend_by_budget(facts: DataFrame, users: DataFrame) -> DataFrame:
+    """Visits and spend per stated budget of the user dimension (a user counts in each of its budgets)."""
     return _spend_by_user_attribute(facts, users, F.col("budget"), "budget")
 
 
 def spend_by_birth_decade(facts: DataFrame, users: DataFrame) -> DataFrame:
+    """Visits and spend per birth decade of the user dimension."""
     decade = (F.floor(F.col("birth_year") / 10) * 10).cast("int")
     return _spend_by_user_attribute(facts, users, decade, "decade")
 

@@ -21,6 +21,7 @@ from starloom.sources.tables import read_table
 
 
 def user_day_places(facts: DataFrame) -> DataFrame:
+    """Distinct (user, day, place) triples with all three known."""
     f = facts.where(
         F.col("userId").isNotNull() & F.col("placeID").isNotNull() & F.col("visitDate").isNotNull()
     )
@@ -28,6 +29,7 @@ def user_day_places(facts: DataFrame) -> DataFrame:
 
 
 def place_pair_co_visits(facts: DataFrame) -> DataFrame:
+    """Every place pair visited by one user on one day, with the linking user-days and users."""
     visits = user_day_places(facts)
     a, b = visits.alias("a"), visits.alias("b")
     pairs = a.join(
@@ -45,6 +47,7 @@ def place_pair_co_visits(facts: DataFrame) -> DataFrame:
 
 
 def place_co_visit_components(facts: DataFrame) -> DataFrame:
+    """Each place with its component (least place key) and the component's size."""
     nodes = (
         facts.where(F.col("placeID").isNotNull()).select(F.col("placeID").alias("node")).distinct()
     )
@@ -64,6 +67,7 @@ def place_co_visit_components(facts: DataFrame) -> DataFrame:
 
 
 def place_rank(facts: DataFrame, damping: float = 0.85) -> DataFrame:
+    """PageRank of places on the pair graph weighted by linking user-days."""
     pairs = place_pair_co_visits(facts).select(
         F.col("place_a").alias("src"), F.col("place_b").alias("dst"), F.col("co_visits").cast("double").alias("w")
     )

@@ -68,6 +68,7 @@ def fold_place_bridges(stored: dict[str, DataFrame], place_feed: DataFrame) -> d
 
 
 def fold_user_bridges(stored: dict[str, DataFrame], user_feed: DataFrame) -> dict[str, DataFrame]:
+    """Both user bridges after all deliveries of ``user_feed``."""
     out = {}
     for list_col, (table, _) in USER_BRIDGES.items():
         rows = user_bridge_rows(user_feed, list_col, *DELIVERY_ORDER)
@@ -76,6 +77,7 @@ def fold_user_bridges(stored: dict[str, DataFrame], user_feed: DataFrame) -> dic
 
 
 def fold_users(stored: DataFrame, user_feed: DataFrame) -> DataFrame:
+    """The user dimension after all deliveries: each user's latest delivered rows."""
     batch = latest_profiles(user_feed).select(*USERS_COLUMNS)
     return replace_by_key(stored.select(*USERS_COLUMNS), batch, ["userId"])
 

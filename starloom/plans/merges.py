@@ -69,6 +69,7 @@ def replace_place_bridge(stored: DataFrame, place_feed: DataFrame, list_col: str
 
 
 def replace_user_bridge(stored: DataFrame, user_feed: DataFrame, list_col: str) -> DataFrame:
+    """A user bridge after replacing the tags of every user in the batch."""
     return replace_by_key(stored, user_bridge_rows(user_feed, list_col), ["userId"])
 
 
@@ -79,11 +80,13 @@ def latest_profiles(user_feed: DataFrame) -> DataFrame:
 
 
 def upsert_users(stored: DataFrame, user_feed: DataFrame) -> DataFrame:
+    """The user dimension after a type-1 upsert of the batch's latest profiles."""
     batch = latest_profiles(user_feed).select(*USERS_COLUMNS)
     return replace_by_key(stored.select(*USERS_COLUMNS), batch, ["userId"])
 
 
 def day_number(year: Column, month: Column, day: Column) -> Column:
+    """A day as the integer yyyymmdd, from partition values."""
     return year * 10000 + month * 100 + day
 
 
@@ -179,6 +182,7 @@ def latest_place_records(place_feed: DataFrame) -> DataFrame:
 def replace_user_bridges(
     user_feed: DataFrame, user_cuisines: DataFrame, user_payment_methods: DataFrame
 ) -> dict[str, DataFrame]:
+    """Both user bridges after replacing the tags of every user in the batch."""
     stored = {"user_cuisines": user_cuisines, "user_payment_methods": user_payment_methods}
     return {
         table: replace_user_bridge(stored[table], user_feed, list_col)
@@ -213,6 +217,7 @@ def replace_bridge_in_store(
 
 
 def upsert_users_in_store(spark: SparkSession, store: str, user_feed: DataFrame) -> DataFrame:
+    """Upsert the batch into the store's user dimension (staged) and return it."""
     merged = conform(upsert_users(_stored(spark, store, "users"), user_feed),
                      TABLE_SCHEMAS["users"])
     return staged_overwrite(spark, merged, table_path(store, "users"))
@@ -241,6 +246,7 @@ def append_facts_in_store(
 def flatten_and_append_in_store(
     spark: SparkSession, store: str, user_feed: DataFrame, loaded_at: dt.datetime | None = None
 ) -> DataFrame:
+    """Flatten the feed's visits and append the new facts to the store."""
     return append_facts_in_store(spark, store, flatten_facts(user_feed, loaded_at))
 
 

@@ -112,12 +112,14 @@ def _revenue_order():
 
 
 def rank_places_by_tag(facts: DataFrame, bridge: DataFrame, tag: str = TAG) -> DataFrame:
+    """Every (known cuisine, place) with its total and its revenue rank in the cuisine."""
     totals = tag_place_totals(facts, bridge, tag)
     out = ranked(totals, [tag], _revenue_order(), "place_rank")
     return out.select(tag, "placeId", "totalSalesAmount", F.col("place_rank").cast("int"))
 
 
 def top_places_by_tag(facts: DataFrame, bridge: DataFrame, k: int = 3, tag: str = TAG) -> DataFrame:
+    """The ``k`` highest-revenue places of each known cuisine."""
     totals = tag_place_totals(facts, bridge, tag)
     return top_k_per_group(totals, [tag], _revenue_order(), k).select(
         tag, "placeId", "totalSalesAmount"
@@ -125,6 +127,7 @@ def top_places_by_tag(facts: DataFrame, bridge: DataFrame, k: int = 3, tag: str
 
 
 def nth_place_by_tag(facts: DataFrame, bridge: DataFrame, n: int = 3, tag: str = TAG) -> DataFrame:
+    """The place ranked exactly ``n``-th by revenue in each known cuisine."""
     totals = tag_place_totals(facts, bridge, tag)
     return nth_per_group(totals, [tag], _revenue_order(), n).select(
         tag, "placeId", "totalSalesAmount"

@@ -19,6 +19,7 @@ DISTINCT_RSD = 0.01
 
 
 def approx_distinct_users_by_place(facts: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+    """Per place: exact visits and a sketch estimate of distinct visitors."""
     f = facts.where(F.col("placeID").isNotNull())
     return f.groupBy("placeID").agg(
         F.count(F.lit(1)).alias("visits"),
@@ -27,6 +28,7 @@ def approx_distinct_users_by_place(facts: DataFrame, rsd: float = DISTINCT_RSD)
 
 
 def approx_daily_distinct_users(facts: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+    """Per visit day: exact visits and a sketch estimate of distinct users."""
     f = facts.where(F.col("visitDate").isNotNull())
     return f.groupBy("visitDate").agg(
         F.count(F.lit(1)).alias("visits"),

@@ -68,6 +68,7 @@ def with_parts_from_visit_date(facts: DataFrame) -> DataFrame:
 
 
 def disagreeing(facts: DataFrame):
+    """True for facts whose partition values are not the parts of their visit date."""
     parts = date_parts("visitDate")
     agree = (
         F.col("year").eqNullSafe(parts["year"])

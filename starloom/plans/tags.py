@@ -55,6 +55,7 @@ def _with_tags(per_place: DataFrame, pairs: DataFrame, key: str = "placeId") ->
 
 
 def places_per_tag(cuisines: DataFrame, tag: str = TAG) -> DataFrame:
+    """Per stored cuisine tag (NULL and 'unknown' included): distinct places and bridge rows."""
     return cuisines.groupBy(tag).agg(
         F.countDistinct("placeId").alias("places"), F.count(F.lit(1)).alias("bridge_rows")
     )
@@ -72,6 +73,7 @@ def cuisine_pairs(cuisines: DataFrame, tag: str = TAG) -> DataFrame:
 
 
 def revenue_by_payment_method(facts: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per accepted payment method: places with facts, visits and exact revenue."""
     tagged = _with_tags(_per_place(facts), all_pairs(payments, "placeId", "acceptedPayments"))
     return tagged.groupBy("acceptedPayments").agg(
         F.count(F.lit(1)).alias("places"),
@@ -81,6 +83,7 @@ def revenue_by_payment_method(facts: DataFrame, payments: DataFrame) -> DataFram
 
 
 def parking_spend(facts: DataFrame, parking: DataFrame) -> DataFrame:
+    """Per parking type: visits, mean spend and mean service rating."""
     tagged = _with_tags(_per_place(facts), all_pairs(parking, "placeId", "parkingType"))
     return tagged.groupBy("parkingType").agg(
         F.sum("_visits").cast("bigint").alias("visits"),
@@ -90,6 +93,7 @@ def parking_spend(facts: DataFrame, parking: DataFrame) -> DataFrame:
 
 
 def daily_cuisine_revenue(facts: DataFrame, cuisines: DataFrame, tag: str = TAG) -> DataFrame:
+    """Per (visit day, known cuisine): visits, exact revenue and places."""
     per_day = _per_place(facts.where(F.col("visitDate").isNotNull()), "visitDate")
     tagged = _with_tags(per_day, known_pairs(cuisines, "placeId", tag))
     return tagged.groupBy("visitDate", tag).agg(
@@ -100,6 +104,7 @@ def daily_cuisine_revenue(facts: DataFrame, cuisines: DataFrame, tag: str = TAG)
 
 
 def visit_hour_profile(facts: DataFrame, cuisines: DataFrame, tag: str = TAG) -> DataFrame:
+    """Per (known cuisine, UTC hour): visits and their share of the cuisine's visits."""
     timed = facts.where(F.col("visitDateTime").isNotNull())
     per_hour = _per_place(timed, F.hour("visitDateTime").alias("hour"))
     tagged = _with_tags(per_hour, known_pairs(cuisines, "placeId", tag))
@@ -157,6 +162,7 @@ def approx_spend_quantiles_by_tag(
 def top_rated_places_by_tag(
     facts: DataFrame, cuisines: DataFrame, k: int = 5, min_ratings: int = 20, tag: str = TAG
 ) -> DataFrame:
+    """The ``k`` best food-rated places per known cuisine among places with enough ratings."""
     f = facts.where(F.col("placeID").isNotNull())
     scores = f.groupBy("placeID").agg(
         F.avg("foodRating").alias("score"), F.count("foodRating").alias("ratings")
@@ -170,6 +176,7 @@ def top_rated_places_by_tag(
 
 
 def user_cuisine_affinity(facts: DataFrame, cuisines: DataFrame, tag: str = TAG) -> DataFrame:
+    """Per user: the known cuisine visited most (ties by tag), its visits, and all tagged visits."""
     f = facts.where(F.col("userId").isNotNull() & F.col("placeID").isNotNull())
     per_pair = f.groupBy("userId", "placeID").agg(F.count(F.lit(1)).alias("n"))
     pairs = known_pairs(cuisines, "placeId", tag, "tag")
@@ -190,6 +197,7 @@ def user_cuisine_affinity(facts: DataFrame, cuisines: DataFrame, tag: str = TAG)
 def favourite_cuisine_match(
     facts: DataFrame, user_cuisines: DataFrame, cuisines: DataFrame
 ) -> DataFrame:
+    """Per user with favourites: visits, visits at places serving a favourite, and the share."""
     favs = known_pairs(user_cuisines, "userId", "favCuisine", "tag")
     fans = favs.select("userId").distinct()
     f = facts.where(F.col("placeID").isNotNull()).join(fans, "userId", "left_semi")

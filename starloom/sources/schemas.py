@@ -94,6 +94,7 @@ FACT_COLUMNS = tuple(FACT_SCHEMA.fieldNames())
 
 
 def bridge_schema(key: str, key_type: T.DataType, tag: str) -> T.StructType:
+    """A two-column (key, tag) bridge schema."""
     return T.StructType([T.StructField(key, key_type), T.StructField(tag, S)])
 
 

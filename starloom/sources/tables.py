@@ -25,6 +25,7 @@ from starloom.sources.schemas import PARTITION_COLUMNS, TABLE_SCHEMAS
 
 
 def table_path(root: str, name: str) -> str:
+    """Where a table of a store lives."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
@@ -55,6 +56,7 @@ def _fs_and_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on its file system."""
     fs, jpath = _fs_and_path(spark, path)
     return bool(fs.exists(jpath))
 

@@ -46,6 +46,8 @@ def _quarantine(batch: DataFrame, store: str, feed: str, epoch_id: int) -> None:
 
 
 def place_batch_loader(store: str):
+    """A ``foreachBatch`` function loading a micro-batch of place feed lines."""
+
     def apply(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
@@ -57,6 +59,8 @@ def place_batch_loader(store: str):
 
 
 def user_batch_loader(store: str):
+    """A ``foreachBatch`` function loading a micro-batch of user feed lines."""
+
     def apply(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
