@@ -247,3 +247,9 @@ def run_reports_job(
     out_dir = out_dir or session.scratch_path(spark, "reports")
     return export_reports(spark, facts, bridge, out_dir, mode)
 
+
+RUN_REPORTS_SQL = f"""
+select 'question_1' as report, count(*) as rows from ({TOP_PLACES_BY_TAG_SQL})
+union all select 'question_2', count(*) from ({NTH_PLACE_BY_TAG_SQL})
+union all select 'question_3', count(*) from ({AVG_VISIT_GAP_SQL})
+"""
