@@ -1,8 +1,6 @@
 """Exact duplicates, found by exchanging Golomb-coded fingerprints instead of texts.
 
-1. The documents are written once to the shared work folder in *blocks*, one for each
-   input partition, bucketed by block. A block can then be joined without a shuffle, and
-   a lost task reads the same rows again.
+1. The documents are stored in *blocks* (see ``blocks``), one for each input partition.
 2. Each block sends the sorted 48-bit fingerprints of its texts to the fingerprints'
    *owners*, as Golomb-coded gaps.
 3. An owner answers each block with a bitmap: which of its fingerprints other blocks hold
@@ -17,18 +15,16 @@ An empty table gives an empty result. Other columns may have any name.
 
 from __future__ import annotations
 
-import uuid
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom import session
+from starloom.llm import blocks
 from starloom.sources.tables import read_table
 
 PRINT_BITS = 48
-_ROW_BITS = 33  # monotonically_increasing_id: the partition's number above these bits
 
 
 def golomb_encode(values: np.ndarray, width: int) -> bytes:
@@ -117,35 +113,7 @@ def _mark(rows: pa.Table, answers: pa.Table) -> pa.Table:
     told = sorted(answers.to_pylist(), key=lambda a: a["owner"])
     found = [np.unpackbits(np.frombuffer(a["bitmap"], np.uint8))[: a["n"]] for a in told]
     suspect = (np.concatenate(found).astype(bool) | (times > 1))[where]
-    at = rows["place"].to_numpy() & ((1 << _ROW_BITS) - 1)
-    marks = np.zeros(int(at.max()) + 1, np.uint8)
-    marks[at] = suspect
-    return pa.table(
-        {
-            "block": pa.array([rows["block"][0].as_py()], pa.int32()),
-            "marks": pa.array([marks.tobytes()], pa.binary()),
-        }
-    )
-
-
-def _blocks(docs: DataFrame, text: str, buckets: int) -> DataFrame:
-    """``doc`` (the row), ``text_sha256``, ``fingerprint``, ``place`` (the row's number)
-    and ``block``, stored bucketed by block."""
-    spark = docs.sparkSession
-    body = F.coalesce(F.col(text), F.lit(""))
-    rows = docs.select(
-        F.struct("*").alias("doc"),
-        F.sha2(body.cast("binary"), 256).alias("text_sha256"),
-        F.shiftrightunsigned(F.xxhash64(body), 64 - PRINT_BITS).alias("fingerprint"),
-        F.monotonically_increasing_id().alias("place"),
-        F.spark_partition_id().alias("block"),
-    )
-    name = f"exact_dedup_{uuid.uuid4().hex}"
-    path = session.scratch_path(spark, "exact-dedup")
-    rows.write.bucketBy(buckets, "block").option("path", path).saveAsTable(name)
-    stored = spark.table(name)
-    spark.sql(f"DROP TABLE {name}")  # the files stay, and the frame has their layout
-    return stored
+    return blocks.pack(rows["block"][0].as_py(), rows["place"].to_numpy(), suspect)
 
 
 def _compared(docs: DataFrame, id_column: str, text: str) -> tuple[DataFrame, DataFrame]:
@@ -153,7 +121,12 @@ def _compared(docs: DataFrame, id_column: str, text: str) -> tuple[DataFrame, Da
     spark = docs.sparkSession
     session.work_dir(spark)
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    stored = _blocks(docs, text, buckets)
+    body = F.coalesce(F.col(text), F.lit(""))
+    stored = blocks.store(
+        docs,
+        text_sha256=F.sha2(body.cast("binary"), 256),
+        fingerprint=F.shiftrightunsigned(F.xxhash64(body), 64 - PRINT_BITS),
+    )
     keys = stored.select("block", "place", "fingerprint")
     answers = (
         keys.groupBy("block")
@@ -167,13 +140,10 @@ def _compared(docs: DataFrame, id_column: str, text: str) -> tuple[DataFrame, Da
     marks = (
         keys.groupBy("block")
         .cogroup(answers.groupBy("block"))
-        .applyInArrow(_mark, "block int, marks binary")
+        .applyInArrow(_mark, blocks.MARKS)
         .checkpoint()
     )
-    at = F.col("place").bitwiseAND((1 << _ROW_BITS) - 1).cast("int") + 1
-    rows = stored.join(marks.hint("shuffle_hash"), "block").select(
-        "doc", "text_sha256", "place", (F.substring("marks", at, 1) == F.lit(b"\x01")).alias("suspect")
-    )
+    rows = blocks.marked(stored, marks).withColumnRenamed("marked", "suspect")
     number = F.col(f"doc.`{id_column}`")
     groups = (
         rows.where("suspect")
