@@ -31,32 +31,40 @@ def both_directions(edges: DataFrame, src: str = "src", dst: str = "dst") -> Dat
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``node, component``: the least node id reachable from each node.
 
-    Min-label propagation: each round every node takes the least label among itself
-    and its neighbours, until no label changes. The number of rounds is bounded by
-    the graph's diameter; callers shorten it by linking each group of nodes to the
-    group's least member (a star) instead of to every other member.
+    Each round every node takes the least label among itself and its neighbours, and then
+    the label of the node that its label names. The second step doubles the distance that
+    a label travels, so a long chain needs a number of rounds that grows with the
+    logarithm of its length. The loop ends when no label changes. Links and labels are
+    checkpointed, so a round never repeats earlier work.
     """
-    links = both_directions(edges).distinct()
+    session.work_dir(edges.sparkSession)
+    links = both_directions(edges).where("src <> dst").distinct().checkpoint(eager=True)
     labels = nodes.select(F.col("node"), F.col("node").alias("label"))
-    for round_no in range(1, max_rounds + 1):
-        offered = links.join(labels, links["src"] == labels["node"]).select(
-            F.col("dst").alias("node"), F.col("label").alias("offer")
+    while True:
+        offered = (
+            links.join(labels, links["src"] == labels["node"])
+            .groupBy("dst")
+            .agg(F.min("label").alias("offer"))
         )
-        best = offered.groupBy("node").agg(F.min("offer").alias("offer"))
-        updated = labels.join(best, "node", "left").select(
-            "node",
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("_moved"),
+        best = labels.join(offered, labels["node"] == offered["dst"], "left").select(
+            "node", "label", F.least("label", F.coalesce("offer", "label")).alias("best")
+        )
+        named = best.select(F.col("node").alias("best"), F.col("best").alias("further"))
+        updated = (
+            best.join(named, "best", "left")
+            .select(
+                "node",
+                F.least("best", F.coalesce("further", "best")).alias("label"),
+                F.col("label").alias("_old"),
+            )
+            .checkpoint(eager=True)
         )
-        updated = _cut(updated, round_no)
-        changed = updated.where(F.col("_moved")).count()
         labels = updated.select("node", "label")
-        if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+        if updated.where("label <> _old").isEmpty():
+            return labels.select("node", F.col("label").alias("component"))
 
 
 def weighted_pagerank(
