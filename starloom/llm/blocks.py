@@ -23,14 +23,15 @@ IN_BLOCK = (1 << _ROW_BITS) - 1
 MARKS = "block int, marks binary"
 
 
-def store(docs: DataFrame, **more: Column) -> DataFrame:
-    """``doc`` (the whole row), ``place`` (its number), ``block``, and the columns in
-    ``more``, which are computed from ``docs``."""
+def store(docs: DataFrame, block: Column | None = None, **more: Column) -> DataFrame:
+    """``doc`` (the whole row), ``place`` (its number), ``block`` (by default the partition's
+    number, as the marks below need it), and the columns in ``more``, which are computed from
+    ``docs``."""
     spark = docs.sparkSession
     rows = docs.select(
         F.struct("*").alias("doc"),
         F.monotonically_increasing_id().alias("place"),
-        F.spark_partition_id().alias("block"),
+        (F.spark_partition_id() if block is None else block).alias("block"),
         *[column.alias(name) for name, column in more.items()],
     )
     name, path = f"blocks_{uuid.uuid4().hex}", session.scratch_path(spark, "blocks")

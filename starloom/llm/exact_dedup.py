@@ -22,55 +22,19 @@ from pyspark.sql import functions as F
 
 from starloom import session
 from starloom.llm import blocks
+from starloom.llm.golomb import coded_parts, golomb_decode
 from starloom.sources.tables import read_table
 
 PRINT_BITS = 48
 
 
-def golomb_encode(values: np.ndarray, width: int) -> bytes:
-    """Sorted distinct integers as Golomb-Rice coded gaps: the remainders of ``width``
-    bits, then the quotients in unary."""
-    gaps = np.diff(values, prepend=np.uint64(0)).astype(np.uint64)
-    low = np.unpackbits(gaps.astype(">u8").view(np.uint8).reshape(-1, 8), axis=1)[:, 64 - width :]
-    high = (gaps >> np.uint64(width)).astype(np.int64)
-    unary = np.zeros(int(high.sum()) + len(gaps), np.uint8)
-    unary[np.cumsum(high + 1) - 1] = 1
-    return np.packbits(np.concatenate([low.ravel(), unary])).tobytes()
-
-
-def golomb_decode(coded: bytes, count: int, width: int) -> np.ndarray:
-    """The integers that ``golomb_encode`` was given."""
-    bits = np.unpackbits(np.frombuffer(coded, np.uint8))
-    low = np.zeros((count, 64), np.uint8)
-    low[:, 64 - width :] = bits[: count * width].reshape(count, width)
-    low = np.packbits(low, axis=1).view(">u8").ravel().astype(np.uint64)
-    stops = np.flatnonzero(bits[count * width :])[:count]
-    high = np.diff(stops, prepend=-1) - 1
-    return np.cumsum((high.astype(np.uint64) << np.uint64(width)) + low, dtype=np.uint64)
-
-
-def golomb_width(count: int, span: int) -> int:
-    """Bits of a remainder for ``count`` values spread over ``span``."""
-    return max(0, (span // max(int(count), 1)).bit_length() - 1)
-
-
-def _owners(prints: np.ndarray, owners: int) -> np.ndarray:
-    return (prints >> np.uint64(PRINT_BITS - 24)) * np.uint64(owners) >> np.uint64(24)
-
-
 def _messages(owners: int):
     """For a block's rows: a coded list of fingerprints for each owner."""
 
     def send(rows: pa.Table) -> pa.Table:
         prints = np.unique(rows["fingerprint"].to_numpy().astype(np.uint64))
-        owner = _owners(prints, owners)
-        starts = np.flatnonzero(np.diff(owner, prepend=np.uint64(owners)))
-        out = []
-        for a, b in zip(starts, [*starts[1:], len(prints)]):
-            width = golomb_width(b - a, (1 << PRINT_BITS) // owners)
-            base = prints[a]
-            coded = golomb_encode(prints[a:b] - base, width)
-            out.append((rows["block"][0].as_py(), int(owner[a]), int(base), int(b - a), width, coded))
+        block = rows["block"][0].as_py()
+        out = [(block, *part[:-1]) for part in coded_parts(prints, owners, PRINT_BITS)]
         columns = list(zip(*out))
         return pa.table(
             {
