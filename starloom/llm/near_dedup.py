@@ -8,7 +8,7 @@ A shingle stops as soon as its next arrival is later than what every register ha
 
 Texts that agree in all registers of a band share a bucket. Instead of all pairs, each member
 is checked against one of the bucket. What is then still apart in a bucket is tried again
-with other members, until a round finds no new link. A link is a Jaccard similarity of at
+with several others, until a round finds no new link. A link is a Jaccard similarity of at
 least 0.8 between the whole sets of shingles. Linked texts form a class; texts with equal
 sets share one row throughout.
 
@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom import session
@@ -34,6 +34,8 @@ from starloom.sources.tables import read_table
 LEAST_SIMILAR = 0.8
 #: 24 bands of 5 registers miss a pair with a similarity of 0.8 once in 14,000 times.
 BANDS, ROWS = 24, 5
+#: Members of a bucket that a class still apart is checked against in each further turn.
+TRIES = 8
 _ID_BITS = 50  # of a shingle's hash, so that a text's number in its slice fits above them
 
 
@@ -142,41 +144,62 @@ def _classes(rows: DataFrame, least: float) -> DataFrame:
 
     banded = distinct.select("place", F.posexplode("bands").alias("band", "value"))
     shared = banded.groupBy("band", "value").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    buckets = banded.join(shared, ["band", "value"]).select("place", F.xxhash64("band", "value").alias("bucket")).checkpoint()
-    sets = distinct.select("place", "n", "shingles").join(buckets.select("place").distinct(), "place", "left_semi").checkpoint()
-
+    buckets = session.written(
+        banded.join(shared, ["band", "value"]).select("place", F.xxhash64("band", "value").alias("bucket")), "buckets"
+    )
+    sets = session.written(
+        distinct.select("place", "n", "shingles").join(buckets.select("place").distinct(), "place", "left_semi"), "sets"
+    )
     classes = sets.select("place", F.col("place").alias("class"))
     turn = 0
     while True:
-        apart, chosen = _chosen(buckets.join(classes, "place"), turn)
-        pairs = apart.join(chosen, "bucket").where("class <> other_class").select(
-            F.least("place", "other").alias("src"), F.greatest("place", "other").alias("dst")
-        )
-        links = _similar(pairs.distinct(), sets, least).checkpoint()
+        links = session.written(_similar(_pairs(buckets, classes, turn), sets, least), "links")
         if links.isEmpty():
             break
         of = classes.select(F.col("place").alias("src"), F.col("class").alias("a"))
         other = classes.select(F.col("place").alias("dst"), F.col("class").alias("b"))
-        joined = links.join(of, "src").join(other, "dst").select(F.col("a").alias("src"), F.col("b").alias("dst"))
-        merged = connected_components(classes.select(F.col("class").alias("node")).distinct(), joined)
-        classes = (
-            classes.join(merged, classes["class"] == merged["node"]).select("place", F.col("component").alias("class")).checkpoint()
+        joined = session.written(
+            links.join(of, "src").join(other, "dst").select(F.col("a").alias("src"), F.col("b").alias("dst")), "joined"
+        )
+        ends = joined.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+        merged = connected_components(ends, joined).select(F.col("node").alias("class"), "component")
+        classes = session.written(
+            classes.join(merged, "class", "left").select("place", F.coalesce("component", "class").alias("class")), "classes"
         )
         turn += 1
     whole = same.join(classes, "place", "left").select(*equal, F.coalesce("class", "place").alias("class"))
     return every.select("place", "id", *equal).join(whole, equal).select("place", "id", "class")
 
 
-def _chosen(members: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
-    """One member of each class in each bucket; and one of those for the whole bucket. The
-    choice changes with ``turn``; at first every member is a class of its own, and the
-    least place is chosen, so that the bands of a group agree."""
-    order: Column = F.xxhash64("place", F.lit(turn)) if turn else F.col("place")
-    apart = members.groupBy("bucket", "class").agg(F.min_by("place", order).alias("place"))
-    whole = apart.groupBy("bucket").agg(
-        F.min_by("place", order).alias("other"), F.min_by("class", order).alias("other_class")
+def _pairs(buckets: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
+    """Pairs to check, in buckets whose members are not all of one class: a member of each
+    class with some of the whole bucket.
+
+    At first every member is a class of its own and meets the bucket's least place, so that
+    the bands of a group agree. Later turns choose TRIES others at random, anew each time.
+    """
+    members = buckets.join(classes, "place")
+    if turn:
+        orders = [F.xxhash64("place", F.lit(turn * TRIES + k)) for k in range(TRIES)]
+    else:
+        orders = [F.col("place")]
+    chosen = (
+        members.groupBy("bucket")
+        .agg(F.min("class").alias("low"), F.max("class").alias("high"), *[F.min_by("place", o).alias(f"p{k}") for k, o in enumerate(orders)])
+        .where("low < high")
+        .select("bucket", F.array_distinct(F.array(*[f"p{k}" for k in range(len(orders))])).alias("others"))
+    )
+    apart = members.groupBy("bucket", "class").agg(F.min_by("place", orders[0]).alias("place"))
+    other = classes.select(F.col("place").alias("other"), F.col("class").alias("other_class"))
+    return (
+        apart.join(chosen, "bucket")
+        .select("place", "class", F.explode("others").alias("other"))
+        .distinct()
+        .join(other, "other")
+        .where("class <> other_class")
+        .select(F.least("place", "other").alias("src"), F.greatest("place", "other").alias("dst"))
+        .distinct()
     )
-    return apart, whole
 
 
 def near_duplicates(
