@@ -38,10 +38,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     the label of the node that its label names. The second step doubles the distance that
     a label travels, so a long chain needs a number of rounds that grows with the
     logarithm of its length. The loop ends when no label changes. Links and labels are
-    checkpointed, so a round never repeats earlier work.
+    written down, so a round never repeats earlier work.
     """
-    session.work_dir(edges.sparkSession)
-    links = both_directions(edges).where("src <> dst").distinct().checkpoint(eager=True)
+    links = session.written(both_directions(edges).where("src <> dst").distinct(), "links")
     labels = nodes.select(F.col("node"), F.col("node").alias("label"))
     while True:
         offered = (
@@ -53,14 +52,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             "node", "label", F.least("label", F.coalesce("offer", "label")).alias("best")
         )
         named = best.select(F.col("node").alias("best"), F.col("best").alias("further"))
-        updated = (
-            best.join(named, "best", "left")
-            .select(
+        updated = session.written(
+            best.join(named, "best", "left").select(
                 "node",
                 F.least("best", F.coalesce("further", "best")).alias("label"),
                 F.col("label").alias("_old"),
-            )
-            .checkpoint(eager=True)
+            ),
+            "labels",
         )
         labels = updated.select("node", "label")
         if updated.where("label <> _old").isEmpty():
