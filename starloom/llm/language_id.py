@@ -55,7 +55,7 @@ def codewords(languages: int, seed: int = 7) -> np.ndarray:
     """One row of +1 and -1 for each language: all possible splits for up to seven, else
     the draw (of many) whose closest two rows differ most."""
     if languages <= 7:
-        splits = np.arange(1, max(1, 1 << (languages - 1)))
+        splits = np.arange(1, 1 << max(0, languages - 1))
         bits = splits[None, :] >> np.arange(languages)[:, None] & 1
         return 2.0 * bits - 1
     rng, width = np.random.default_rng(seed), int(np.ceil(10 * np.log2(languages)))
