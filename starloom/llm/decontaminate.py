@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.llm.words import SHINGLE, shingles, slices, word_hashes
+from starloom.llm.words import SHINGLE, bound_batches, shingles, slices, word_hashes
 from starloom.sources.tables import read_table
 
 #: Share of an item's words that tiles have to cover.
@@ -156,6 +156,7 @@ def find_leaks(
 ) -> DataFrame:
     """``docs`` with ``leaks``: the items that a document contains, how much of each, and
     the matching runs of words."""
+    bound_batches(docs.sparkSession)
     docs = docs.drop("leaks")
     rows = docs.select(F.struct("*").alias("doc"), F.array().cast(LEAKS).alias("leaks"))
     schema = T.StructType([rows.schema["doc"], T.StructField("leaks", LEAKS)])

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.llm.words import buffers, slices
+from starloom.llm.words import bound_batches, buffers, slices
 from starloom.sources.tables import read_table
 
 FEATURES = 1 << 13
@@ -136,6 +136,7 @@ def _count(language: str, text: str):
 def train_language_model(labelled: DataFrame, language: str = "lang", text: str = "text") -> LanguageModel:
     """Learn from all rows that have a language. The driver receives one count for each
     language and feature (8,192 of them), whatever the size of the corpus."""
+    bound_batches(labelled.sparkSession)
     counts = (
         labelled.where(F.col(language).isNotNull())
         .select(F.col(language).cast("string").alias("language"), F.col(text).alias("text"))
@@ -163,6 +164,7 @@ def train_language_model(labelled: DataFrame, language: str = "lang", text: str
 def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """``docs`` with ``lang_pred``, ``score`` and ``ambiguous``."""
     spark = docs.sparkSession
+    bound_batches(spark)
     learned = spark.sparkContext.broadcast(model)  # languages x 8,192 numbers at most
     docs = docs.drop("lang_pred", "score", "ambiguous")
     rows = docs.select(F.struct("*").alias("doc"))

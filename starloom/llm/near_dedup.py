@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from starloom import session
 from starloom.llm import blocks
-from starloom.llm.words import mix, shingles, slices, word_hashes
+from starloom.llm.words import bound_batches, mix, shingles, slices, word_hashes
 from starloom.operators.graph import connected_components
 from starloom.sources.tables import read_table
 
@@ -70,7 +70,7 @@ def prob_minhash(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, text
 
 
 def _features(text: str):
-    """For each row: its place and id, a hash of its set, its bands, and its set (the upper 32
+    """For each row: its origin and id, a hash of its set, its bands, and its set (the upper 32
     bits of each shingle, sorted)."""
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,14 +91,14 @@ def _features(text: str):
                 width = pa.array((np.arange(len(part) + 1) * BANDS).astype(np.int32))
                 yield pa.record_batch(
                     [
-                        batch["place"].slice(first, len(part)),
+                        batch["origin"].slice(first, len(part)),
                         batch["id"].slice(first, len(part)),
                         pa.array(np.diff(ends), pa.int32()),
                         pa.array(content.view(np.int64)),
                         pa.ListArray.from_arrays(width, pa.array(band.view(np.int64).ravel())),
                         pa.Array.from_buffers(pa.binary(), len(part), [None, size, pa.py_buffer(small.tobytes())]),
                     ],
-                    ["place", "id", "n", "content", "bands", "shingles"],
+                    ["origin", "id", "n", "content", "bands", "shingles"],
                 )
 
     return make
@@ -127,17 +127,16 @@ def _similar(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
 
 
 def _classes(rows: DataFrame, least: float) -> DataFrame:
-    """``place, id, class`` for each row with ``place``, ``id`` and ``text``: the class is
-    the least place of the rows that belong together."""
-    spark = rows.sparkSession
-    session.work_dir(spark)
-    path = session.scratch_path(spark, "near-dedup")
+    """``origin, id, place, class`` for each row with ``origin``, ``id`` and ``text``.
+    ``place`` is a new number for each row, and the class is the least one of the rows that
+    belong together."""
+    bound_batches(rows.sparkSession)
     kind = rows.schema["id"].dataType.simpleString()
-    rows.mapInArrow(
-        _features("text"), f"place long, id {kind}, n int, content long, bands array<long>, shingles binary"
-    ).write.parquet(path)
+    features = f"origin long, id {kind}, n int, content long, bands array<long>, shingles binary"
+    stored = blocks.store(rows.mapInArrow(_features("text"), features))
     # A text without shingles is like no other, so its own place sets it apart.
-    every = spark.read.parquet(path).withColumn("alone", F.when(F.col("n") == 0, F.col("place")).otherwise(-1))
+    alone = F.when(F.col("doc.n") == 0, F.col("place")).otherwise(-1)
+    every = stored.select("doc.origin", "doc.id", "doc.n", "doc.content", "doc.bands", "place", alone.alias("alone"))
     equal = ["n", "content", "alone"]
     same = every.groupBy(*equal).agg(F.min("place").alias("place"))
     distinct = every.join(same.where("n > 0").select("place"), "place", "left_semi")
@@ -147,8 +146,9 @@ def _classes(rows: DataFrame, least: float) -> DataFrame:
     buckets = session.written(
         banded.join(shared, ["band", "value"]).select("place", F.xxhash64("band", "value").alias("bucket")), "buckets"
     )
+    shares = blocks.marks_of(buckets.select("place").distinct())
     sets = session.written(
-        distinct.select("place", "n", "shingles").join(buckets.select("place").distinct(), "place", "left_semi"), "sets"
+        blocks.marked(stored, shares).where("marked").select("place", "doc.n", "doc.shingles"), "sets"
     )
     classes = sets.select("place", F.col("place").alias("class"))
     turn = 0
@@ -168,7 +168,7 @@ def _classes(rows: DataFrame, least: float) -> DataFrame:
         )
         turn += 1
     whole = same.join(classes, "place", "left").select(*equal, F.coalesce("class", "place").alias("class"))
-    return every.select("place", "id", *equal).join(whole, equal).select("place", "id", "class")
+    return every.select("origin", "id", "place", *equal).join(whole, equal).select("origin", "id", "place", "class")
 
 
 def _pairs(buckets: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
@@ -207,9 +207,7 @@ def near_duplicates(
 ) -> DataFrame:
     """One row for each document: its id, ``class_id`` (the id of the row that stays for
     its class) and ``kept``."""
-    rows = docs.select(
-        F.monotonically_increasing_id().alias("place"), F.col(id_column).alias("id"), F.col(text).alias("text")
-    )
+    rows = docs.select(F.lit(0).cast("long").alias("origin"), F.col(id_column).alias("id"), F.col(text).alias("text"))
     classes = _classes(rows, least).checkpoint()
     stays = classes.where("place = class").select("class", F.col("id").alias("class_id"))
     return classes.join(stays, "class").select(
@@ -220,9 +218,9 @@ def near_duplicates(
 def drop_near_duplicates(docs: DataFrame, text: str = "text", least: float = LEAST_SIMILAR) -> DataFrame:
     """One document of each class."""
     stored = blocks.store(docs)
-    rows = stored.select("place", F.lit(0).alias("id"), F.col(f"doc.`{text}`").alias("text"))
-    classes = _classes(rows, least)
-    dropped = blocks.marks_of(classes.where("place <> class"))
+    rows = stored.select(F.col("place").alias("origin"), F.lit(0).alias("id"), F.col(f"doc.`{text}`").alias("text"))
+    gone = _classes(rows, least).where("place <> class")
+    dropped = blocks.marks_of(gone.select(F.col("origin").alias("place")))
     return blocks.marked(stored, dropped).where("NOT marked").select("doc.*")
 
 

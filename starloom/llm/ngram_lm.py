@@ -37,7 +37,7 @@ from starloom import session
 from starloom.llm import blocks
 from starloom.llm.golomb import coded_parts, golomb_decode
 from starloom.llm.language_id import fold
-from starloom.llm.words import mix, word_hashes
+from starloom.llm.words import bound_batches, mix, word_hashes
 from starloom.sources.tables import read_table
 
 #: Bytes of text in a block; bits of a word's or a pair's hash; added to every word's count.
@@ -239,6 +239,7 @@ def score_texts(docs: DataFrame, held_out: Column, teaches: Column, id_column: s
     """
     spark = docs.sparkSession
     session.work_dir(spark)
+    bound_batches(spark)
     owners = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(
         F.col(id_column).alias("id"), held_out.alias("held_out"), (teaches & ~held_out).alias("teaches"), F.col(text).cast("string").alias("text")

@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from starloom import session
 from starloom.llm.tokenizing import WORD_BPE, encoder, tokenizer_path
+from starloom.llm.words import bound_batches
 from starloom.sources.tables import read_table
 
 LENGTH = 4096
@@ -123,6 +124,7 @@ def pack_documents(
     document before it), ``length``, ``ids_crc32`` (of the ids as little-endian unsigned
     32-bit integers), ``sequence_id`` and ``offset`` (its place in the sequence)."""
     session.work_dir(docs.sparkSession)
+    bound_batches(docs.sparkSession)
     rows = docs.select(F.col(id_column).alias("id"), F.col(text).cast("string").alias("text"))
     fields = [T.StructField("piece", T.IntegerType())]
     fields += [T.StructField(name, T.LongType()) for name in ("start", "length", "ids_crc32")]

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from starloom import session
 from starloom.llm.tokenizing import BYTE_BPE, encoder, tokenizer_path
+from starloom.llm.words import bound_batches
 from starloom.sources.tables import read_table
 
 END_OF_TEXT = 2
@@ -133,6 +134,7 @@ def write_token_files(
     segment_ids: int = SEGMENT_IDS,
 ) -> None:
     """Write the ids of all documents, each followed by ``end``, in order of their ids."""
+    bound_batches(docs.sparkSession)
     (
         docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text).alias("text"))
         .repartitionByRange("doc", F.xxhash64("text"))

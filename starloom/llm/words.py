@@ -11,10 +11,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 #: Words in a shingle.
 SHINGLE = 5
-_STEP = 1 << 20
+_STEP = 1 << 18
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -22,6 +23,18 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 
+#: Most bytes that Spark hands to Python at once, unless the session says otherwise.
+BATCH_BYTES = "16m"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Bound Arrow batches by bytes: by rows alone, a batch of long texts could exceed a
+    worker's memory. A value that the session has set stays."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, BATCH_BYTES)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """A bijection on 64-bit integers that spreads every bit over all others."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -104,7 +117,7 @@ def shingles(
     return mix(out), out_starts
 
 
-def slices(texts: pa.Array, most: int = 1 << 23) -> Iterator[tuple[int, pa.Array]]:
+def slices(texts: pa.Array, most: int = 1 << 21) -> Iterator[tuple[int, pa.Array]]:
     """Consecutive parts of ``texts`` of at most ``most`` bytes, or of one longer text,
     each with the index of its first text."""
     _, offsets = buffers(texts)
