@@ -151,9 +151,15 @@ def _classes(rows: DataFrame, least: float) -> DataFrame:
         blocks.marked(stored, shares).where("marked").select("place", "doc.n", "doc.shingles"), "sets"
     )
     classes = sets.select("place", F.col("place").alias("class"))
+    checked: DataFrame | None = None  # no pair is checked twice
     turn = 0
     while True:
-        links = session.written(_similar(_pairs(buckets, classes, turn), sets, least), "links")
+        pairs = _pairs(buckets, classes, turn)
+        if checked is not None:
+            pairs = pairs.join(checked, ["src", "dst"], "left_anti")
+        pairs = session.written(pairs, "pairs")
+        checked = pairs if checked is None else checked.unionByName(pairs)
+        links = session.written(_similar(pairs, sets, least), "links")
         if links.isEmpty():
             break
         of = classes.select(F.col("place").alias("src"), F.col("class").alias("a"))
