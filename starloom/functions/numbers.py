@@ -51,8 +51,9 @@ def lenient_int(c: Column | str) -> Column:
 
 
 def lenient_long(c: Column | str) -> Column:
-    """Truncated toward zero; NULL when unreadable or out of the 64-bit range."""
-    return number_text(c).try_cast("double").try_cast("bigint")
+    """Truncated toward zero; NULL when unreadable or out of the 64-bit range. Read as a
+    decimal, because a double changes integers above 2^53."""
+    return number_text(c).try_cast("decimal(38,18)").try_cast("bigint")
 
 
 def money(c: Column | str) -> Column:

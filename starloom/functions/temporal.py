@@ -19,7 +19,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Year-month-day at the start of the text, followed by its end, a space or 'T'.
-DATE_PREFIX_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})(?:$|[ T])"
+DATE_PREFIX_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})(?:\z|[ T])"
 
 
 def _col(c: Column | str) -> Column:
@@ -37,8 +37,10 @@ def visit_date(text: Column | str) -> Column:
 
 
 def visit_instant(text: Column | str) -> Column:
-    """The whole text as an instant (the session time zone must be UTC)."""
-    return _col(text).try_cast("timestamp")
+    """The whole text as an instant (the session time zone must be UTC). A text that does
+    not begin with a date gives NULL; a cast alone would read a bare time as today's."""
+    t = _col(text)
+    return F.when(t.rlike(DATE_PREFIX_PATTERN), t.try_cast("timestamp"))
 
 
 def date_parts(day: Column | str) -> dict[str, Column]:

@@ -9,6 +9,8 @@ a few rounds and the plans stay small.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,7 +71,6 @@ def weighted_pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     rel_tol: float = 1e-5,
-    max_rounds: int = 500,
 ) -> DataFrame:
     """``node, score`` on an undirected weighted graph (columns ``src, dst, w``).
 
@@ -95,7 +96,7 @@ def weighted_pagerank(
     ranks = nodes.select("node", F.lit(1.0 / n).alias("score"))
     base = (1.0 - damping) / n
     tol = rel_tol * base
-    for round_no in range(1, max_rounds + 1):
+    for round_no in itertools.count(1):
         flow = transitions.join(ranks, transitions["src"] == ranks["node"]).groupBy("dst").agg(
             F.sum(F.col("score") * F.col("p")).alias("inflow")
         )

@@ -85,24 +85,16 @@ def upsert_users(stored: DataFrame, user_feed: DataFrame) -> DataFrame:
     return replace_by_key(stored.select(*USERS_COLUMNS), batch, ["userId"])
 
 
-def day_number(year: Column, month: Column, day: Column) -> Column:
-    """A day as the integer yyyymmdd, from partition values."""
-    return year * 10000 + month * 100 + day
-
-
 def stored_facts_for_days(stored: DataFrame, days: Sequence[dt.date | None]) -> DataFrame:
     """Stored facts that can share a key with a batch covering ``days``.
 
-    The filter touches only partition columns, so on a partitioned table it prunes
-    folders. A batch with NULL days also needs the partitions that are no valid date
-    (rows whose day text could not be read).
+    The visit date itself decides, not the partition values: a fact that an earlier load
+    put into the wrong partition is stored all the same.
     """
-    real = sorted({d.year * 10000 + d.month * 100 + d.day for d in days if d is not None})
-    y, m, d = (F.col(c) for c in PARTITION_COLUMNS)
-    cond = day_number(y, m, d).isin(real) if real else F.lit(False)
-    if any(day is None for day in days):
-        as_date = F.try_to_date(F.concat_ws("-", y, m, d), "y-M-d")
-        cond = cond | y.isNull() | m.isNull() | d.isNull() | as_date.isNull()
+    real = [d for d in days if d is not None]
+    cond = F.col("visitDate").isin(real) if real else F.lit(False)
+    if len(real) < len(days):
+        cond = cond | F.col("visitDate").isNull()
     return stored.where(cond)
 
 
@@ -113,7 +105,7 @@ def batch_days(batch: DataFrame) -> list[dt.date | None]:
 
 def new_facts(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Batch facts whose (userId, placeID, visitDate) is not stored yet, comparing only
-    against the stored partitions of the batch's days."""
+    against the stored facts of the batch's days."""
     relevant = stored_facts_for_days(stored, batch_days(batch))
     return insert_if_absent(batch, relevant, FACT_KEY)
 

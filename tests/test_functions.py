@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.functions import numbers, temporal
 from starloom.functions import (
     hours_between,
     lenient_double,
@@ -92,3 +93,13 @@ def test_gap_cuts_to_whole_seconds_first(spark):
         "a timestamp, b timestamp",
     )
     assert df.select(hours_between("a", "b")).first()[0] == pytest.approx(2 / 3600)
+
+
+def test_large_keys_and_bare_times(spark):
+    texts = ["9007199254740993", "1.9", "10:22:21", "2025-03-04\n", "2025-03-04 10:22:21"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    rows = df.select(
+        numbers.lenient_long("t"), temporal.visit_date("t").cast("string"), temporal.visit_instant("t").cast("string")
+    ).collect()
+    assert [r[0] for r in rows[:2]] == [9007199254740993, 1]
+    assert [tuple(r[1:]) for r in rows[2:]] == [(None, None), (None, None), ("2025-03-04", "2025-03-04 10:22:21")]

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.operators.graph import connected_components
 from starloom.plans import graph, modeling, sketches, tags
 from starloom.sources.tables import read_table
 
@@ -166,3 +167,10 @@ def test_location_clusters(spark, small):
     users = read_table(spark, small, "users")
     out = modeling.cluster_user_locations(users).collect()
     assert {r.cluster for r in out} <= set(range(5)) and len({r.cluster for r in out}) == 5
+
+
+def test_a_long_chain_is_one_component(spark):
+    nodes = spark.range(301).withColumnRenamed("id", "node")
+    edges = spark.range(299).selectExpr("id AS src", "id + 1 AS dst")
+    rows = connected_components(nodes, edges).collect()
+    assert {(r.node, r.component) for r in rows} == {(n, 0) for n in range(300)} | {(300, 300)}
