@@ -45,6 +45,7 @@ class _Remembering:
         self.tokenizer.no_truncation()
         self.young: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
+        self.lines: dict[str, bytes] = {}  # of words after a line break, with the break
         self.mark = {c: self._direct([c])[0] for c in ".,"}
 
     def _direct(self, texts: Sequence[str]) -> list[bytes]:
@@ -66,9 +67,14 @@ class _Remembering:
     def learn(self, words: Iterable[str]) -> None:
         if len(self.young) > REMEMBERED // 2:
             self.old, self.young = self.young, {}
+        if len(self.lines) > REMEMBERED // 8:
+            self.lines = {}
+        self._learn(set(words))
+
+    def _learn(self, words: set[str]) -> None:
         young, old = self.young, self.old
-        plain, tailed, other = set(), [], []
-        for w in set(words).difference(young):
+        plain, tailed, broken, other = set(), [], [], []
+        for w in words.difference(young):
             if (ids := old.get(w)) is not None:
                 young[w] = ids
             elif m := TAILED.fullmatch(w):
@@ -77,11 +83,18 @@ class _Remembering:
                     tailed.append((w, stem, tail))
                 if stem not in young:
                     plain.add(stem)
+            elif (at := w.find("\n")) > 0 and not w[at - 1].isspace() and not w[at + 1 : at + 2].isspace():
+                broken.append((w, w[:at], w[at:]))
             else:
                 other.append(w)
         young.update(self._letters(list(plain)))
         young.update((w, young[stem] + self.mark[tail]) for w, stem, tail in tailed)
         young.update(zip(other, self._direct([" " + w for w in other])))
+        if broken:
+            self._learn({before for _, before, _ in broken})
+            new = list({after for _, _, after in broken}.difference(self.lines))
+            self.lines.update(zip(new, self._direct(new)))
+            young.update((w, young[before] + self.lines[after]) for w, before, after in broken)
 
     def encode_batch(self, texts: Sequence[str]) -> list[bytes]:
         cut = [t.split(" ") if not CROWDED.search(t) else CUT.split(t) for t in texts]

@@ -278,7 +278,7 @@ def test_tiles_are_longest_first_and_apart():
 
 
 ODD_TEXTS = [
-    "", " ", "  a", "a  b", "a \n b", "x\ty", "it's don't", "<|endoftext|> a", "A.B,c ...", "é é", "日本 語 1 2a", "\x1c a", "😀 a", "ª º"
+    "", " ", "  a", "a  b", "a \n b", "x\ty", "x a.\nB c", "x a\n\nb\n", "x \nb.\n", "x a\n.b\nc", "it's don't", "<|endoftext|> a", "A.B,c ...", "é é", "日本 語 1 2a", "\x1c a", "😀 a", "ª º"
 ]
 
 
