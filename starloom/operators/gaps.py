@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.temporal import epoch_seconds, hours_between
+from starloom.operators.numbering import ROW, SLICE, in_slices
 
 SINGLE_VISIT_SENTINEL = -9994.0
 
@@ -54,29 +55,30 @@ def with_next_event(
     """Add the next row's ``ts`` for the same ``key`` (NULL for the key's last row; a
     NULL key is one group) and the whole-second gap to it in hours.
 
-    ``order`` must sort by ``ts`` first (NULLs first). A plain window per key would
-    sort all of a key's rows in one task, so a key holding a large share of the rows
-    would stall the job. Rows are windowed per (key, day of ``ts``) instead; the last
-    row of each day takes the first time of the key's next day with rows, found from
-    one aggregated row per (key, day).
+    ``order`` must sort by ``ts`` first (NULLs first). A key's rows may span several
+    slices (see ``numbering``), so neither a busy key nor a busy day of one key has to fit
+    one task. The last row of a slice takes the first time of the key's next slice, found
+    from one aggregated row per (key, slice).
     """
-    day = "_event_day"
+    placed = in_slices(df, [key], order).drop(ROW)
     # Keys wrapped in structs are never NULL, and two wrapped NULLs are equal, so they
-    # serve as ordinary equi-join and partitioning keys for NULL keys and days too.
-    dated = df.withColumn(day, F.to_date(F.col(ts))).withColumn(
-        "_key_day", F.struct(F.col(key).alias("k"), F.col(day).alias("d"))
+    # serve as ordinary equi-join and partitioning keys for NULL keys too.
+    key_slice = F.struct(F.col(key).alias("k"), F.col(SLICE).alias("s"))
+    placed = placed.withColumn("_key_slice", key_slice)
+    within = Window.partitionBy("_key_slice").orderBy(*order)
+    rows = placed.withColumn("_next_in_slice", F.lead(F.col(ts)).over(within)).withColumn(
+        "_last_of_slice", F.lead(F.lit(1)).over(within).isNull()
     )
-    within = Window.partitionBy("_key_day").orderBy(*order)
-    rows = dated.withColumn("_next_same_day", F.lead(F.col(ts)).over(within)).withColumn(
-        "_last_of_day", F.lead(F.lit(1)).over(within).isNull()
+    first_time = F.when(F.count(ts) == F.count(F.lit(1)), F.min(ts))
+    slices = placed.groupBy(key, SLICE).agg(first_time.alias("_first_time"))
+    across = Window.partitionBy(key).orderBy(SLICE)
+    following = slices.select(
+        key_slice.alias("_key_slice"),
+        F.lead("_first_time").over(across).alias("_next_slice_first"),
     )
-    days = dated.groupBy(key, day).agg(F.min(ts).alias("_first_time"))
-    across = Window.partitionBy(key).orderBy(F.col(day).asc_nulls_first())
-    following = days.select(
-        F.struct(F.col(key).alias("k"), F.col(day).alias("d")).alias("_key_day"),
-        F.lead("_first_time").over(across).alias("_next_day_first"),
+    joined = rows.join(following, "_key_slice")
+    nxt = F.when(F.col("_last_of_slice"), F.col("_next_slice_first")).otherwise(
+        F.col("_next_in_slice")
     )
-    joined = rows.join(following, "_key_day")
-    nxt = F.when(F.col("_last_of_day"), F.col("_next_day_first")).otherwise(F.col("_next_same_day"))
     out = joined.withColumn(next_name, nxt).withColumn(gap_name, hours_between(ts, next_name))
-    return out.drop("_key_day", day, "_next_same_day", "_last_of_day", "_next_day_first")
+    return out.drop("_key_slice", SLICE, "_next_in_slice", "_last_of_slice", "_next_slice_first")

@@ -15,7 +15,8 @@ from starloom import session
 from starloom.functions.numbers import money, money_sum
 from starloom.operators.gaps import with_next_event
 from starloom.operators.merge import first_per_key
-from starloom.operators.ranking import ranked, top_k_per_group
+from starloom.operators.numbering import numbered
+from starloom.operators.ranking import top_k_per_group
 from starloom.sources.tables import read_table
 
 
@@ -158,7 +159,7 @@ def monthly_place_rank_change(facts: DataFrame) -> DataFrame:
         F.year("visitDate").alias("year"), F.month("visitDate").alias("month"), "placeID"
     ).agg(money_sum("salesAmount").alias("revenue"))
     order = [F.col("revenue").desc_nulls_last(), F.col("placeID").asc()]
-    ranks = ranked(monthly, ["year", "month"], order, "place_rank").withColumn(
+    ranks = numbered(monthly, ["year", "month"], order, "place_rank").withColumn(
         "_m", F.col("year") * 12 + F.col("month")
     )
     prev = ranks.select(

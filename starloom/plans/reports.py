@@ -23,7 +23,8 @@ from starloom import session
 from starloom.functions.numbers import money
 from starloom.functions.text import is_known_tag
 from starloom.operators.gaps import SINGLE_VISIT_SENTINEL, mean_gap_hours
-from starloom.operators.ranking import nth_per_group, ranked, top_k_per_group
+from starloom.operators.numbering import numbered
+from starloom.operators.ranking import nth_per_group, top_k_per_group
 from starloom.sources.tables import parquet_export, partition_scan, path_exists, read_table
 
 TAG = "servedCuisines"
@@ -114,7 +115,7 @@ def _revenue_order():
 def rank_places_by_tag(facts: DataFrame, bridge: DataFrame, tag: str = TAG) -> DataFrame:
     """Every (known cuisine, place) with its total and its revenue rank in the cuisine."""
     totals = tag_place_totals(facts, bridge, tag)
-    out = ranked(totals, [tag], _revenue_order(), "place_rank")
+    out = numbered(totals, [tag], _revenue_order(), "place_rank")
     return out.select(tag, "placeId", "totalSalesAmount", F.col("place_rank").cast("int"))
 
 

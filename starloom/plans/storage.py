@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starloom import session
 from starloom.sources.schemas import FACT_COLUMNS, FACT_SCHEMA, PARTITION_COLUMNS
@@ -22,13 +23,14 @@ from starloom.sources.tables import (
     partition_scan,
     read_table,
     sorted_preview,
-    staged_overwrite,
     table_path,
 )
 from starloom.functions.temporal import date_parts
 
 DEFAULT_DAY = dt.date(2025, 3, 15)
 PREVIEW_ROWS = 20
+# The folder value that Spark and Hive give a NULL partition value.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 def partition_scan_job(spark: SparkSession, root: str, day: dt.date | str = DEFAULT_DAY) -> DataFrame:
@@ -85,10 +87,9 @@ def repair_fact_partitions(spark: SparkSession, store: str) -> DataFrame:
     partitions those rows move into; the partitions are found with semi-joins, not
     gathered on the driver. The rewritten rows are staged first; the partitions are
     then replaced through the catalog (``INSERT OVERWRITE`` of each affected
-    partition), so a partition whose rows all move away is emptied by Spark. If such
-    a partition has a NULL value (which a static partition spec cannot name), the
-    whole table is rewritten from the staged copy instead. Running it again finds
-    nothing to do. Returns the repaired table.
+    partition), so a partition whose rows all move away is emptied by Spark, also
+    one with a NULL value. Running it again finds nothing to do. Returns the repaired
+    table.
     """
     session.prepare(spark)
     path = table_path(store, "fct_user_place_interaction")
@@ -104,12 +105,8 @@ def repair_fact_partitions(spark: SparkSession, store: str) -> DataFrame:
     staged = spark.read.schema(FACT_SCHEMA).parquet(staging)
 
     emptied = [tuple(r) for r in _not_in_partitions(bad, targets).collect()]
-    if any(v is None for part in emptied for v in part):
-        whole = with_parts_from_visit_date(facts)
-        return staged_overwrite(spark, whole, path, PARTITION_COLUMNS)
-
     name = f"facts_{uuid.uuid4().hex[:10]}"
-    create_table(spark, name, FACT_SCHEMA, path, PARTITION_COLUMNS)
+    create_table(spark, name, _text_partitions(), path, PARTITION_COLUMNS)
     spark.catalog.recoverPartitions(name)
     staged.createOrReplaceTempView(f"{name}_staged")
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
@@ -117,10 +114,12 @@ def repair_fact_partitions(spark: SparkSession, store: str) -> DataFrame:
     try:
         spark.sql(
             f"INSERT OVERWRITE TABLE {name} PARTITION (year, month, day) "
-            f"SELECT * FROM {name}_staged"
+            f"SELECT /*+ REBALANCE(year, month, day) */ * FROM {name}_staged"
         )
         for part in emptied:
-            spec = ", ".join(f"{c} = {v}" for c, v in zip(PARTITION_COLUMNS, part))
+            spec = ", ".join(
+                f"{c} = '{NULL_FOLDER if v is None else v}'" for c, v in zip(PARTITION_COLUMNS, part)
+            )
             spark.sql(
                 f"INSERT OVERWRITE TABLE {name} PARTITION ({spec}) "
                 f"SELECT {', '.join(FACT_COLUMNS[:-3])} FROM {name}_staged WHERE false"
@@ -131,6 +130,14 @@ def repair_fact_partitions(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.schema(FACT_SCHEMA).parquet(path)
 
 
+def _text_partitions() -> T.StructType:
+    """The fact columns with partition values as text, so that a partition with a NULL value
+    can be named by its folder."""
+    return T.StructType(
+        [T.StructField(f.name, T.StringType()) if f.name in PARTITION_COLUMNS else f for f in FACT_SCHEMA]
+    )
+
+
 def _renamed(parts: DataFrame) -> DataFrame:
     return parts.select(*[F.col(c).alias(f"_p_{c}") for c in PARTITION_COLUMNS])
 

@@ -19,6 +19,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom import session
 from starloom.plans import loads
 from starloom.sources import feeds
 from starloom.sources.tables import read_table, table_path
@@ -41,7 +42,7 @@ def _quarantine(batch: DataFrame, store: str, feed: str, epoch_id: int) -> None:
     bad = feeds.malformed_lines(batch, feed)
     path = f"{table_path(store, 'malformed_lines')}/feed={feed}/batch={epoch_id}"
     bad.write.mode("overwrite").parquet(path)
-    for row in feeds.malformed_per_file(batch).where(F.col("malformed") > 0).collect():
+    for row in feeds.malformed_per_file(batch).where(F.col("malformed") > 0).toLocalIterator():
         log.warning("%s: %d of %d lines malformed", row.source_file, row.malformed, row.lines)
 
 
@@ -51,8 +52,9 @@ def place_batch_loader(store: str):
     def apply(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
-        _quarantine(batch, store, "placeDetails", epoch_id)
-        loads.load_places(spark, store, feeds.records(batch))
+        with session.adaptive(spark):
+            _quarantine(batch, store, "placeDetails", epoch_id)
+            loads.load_places(spark, store, feeds.records(batch))
         batch.unpersist()
 
     return apply
@@ -64,8 +66,9 @@ def user_batch_loader(store: str):
     def apply(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
-        _quarantine(batch, store, "userDetails", epoch_id)
-        loads.load_users(spark, store, feeds.records(batch))
+        with session.adaptive(spark):
+            _quarantine(batch, store, "userDetails", epoch_id)
+            loads.load_users(spark, store, feeds.records(batch))
         batch.unpersist()
 
     return apply
@@ -83,7 +86,7 @@ def start_refresh(
     queries = []
     for feed, loader in (("placeDetails", place_batch_loader), ("userDetails", user_batch_loader)):
         lines = feed_line_stream(
-            spark, f"{landing_root}/landing/{feed}/*/*.json", feed, landing_root,
+            spark, f"{landing_root}/landing/{feed}", feed, landing_root,
             max_files_per_trigger,
         )
         writer = (

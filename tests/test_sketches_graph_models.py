@@ -163,6 +163,15 @@ def test_recommendations_are_unvisited(spark, small):
     assert all(sorted(v) == list(range(1, len(v) + 1)) and len(v) <= 10 for v in per_user.values())
 
 
+def test_recommendations_with_large_place_keys(spark):
+    big = 1 << 40
+    rows = [(f"U{u}", big + p) for u in range(12) for p in range(15) if (u + p) % 3 or u == 0]
+    recs = modeling.recommend_places(spark.createDataFrame(rows, "userId string, placeID bigint"))
+    got = {(r.userId, r.placeID) for r in recs.collect()}
+    every = {(f"U{u}", big + p) for u in range(12) for p in range(15)}
+    assert got == every - set(rows)
+
+
 def test_location_clusters(spark, small):
     users = read_table(spark, small, "users")
     out = modeling.cluster_user_locations(users).collect()

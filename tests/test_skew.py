@@ -10,10 +10,13 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators.gaps import mean_gap_hours, with_next_event
 from starloom.operators.merge import first_per_key, latest_rows_per_key
+from starloom.operators.numbering import SLICE, in_slices, numbered
+from starloom.operators.ranking import ranked
 
 
 def skewed_visits(spark, n=9000, seed=3):
@@ -32,6 +35,16 @@ def skewed_visits(spark, n=9000, seed=3):
     return spark.createDataFrame(rows, "userId string, placeID int, ts timestamp, amount double"), rows
 
 
+@pytest.fixture
+def many_slices(spark):
+    """Keeps Spark from joining the small slices of a test into one."""
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    yield
+    spark.conf.set(key, before)
+
+
 def plan(df) -> str:
     return df._jdf.queryExecution().toString()
 
@@ -75,7 +88,7 @@ def test_mean_gap_matches_consecutive_differences(spark):
             assert abs(got[user] - sum(gaps) / len(gaps)) < 1e-9
 
 
-def test_next_event_matches_sorted_order(spark):
+def test_next_event_matches_sorted_order(spark, many_slices):
     df, rows = skewed_visits(spark)
     order = [F.col("ts").asc_nulls_first(), F.col("placeID"), F.col("amount")]
     out = with_next_event(df, "userId", order, "ts").collect()
@@ -89,3 +102,22 @@ def test_next_event_matches_sorted_order(spark):
             want.append((user or "", a[2], a[1], a[3], b[2] if b else None))
     got = [(r.userId or "", r.ts, r.placeID, r.amount, r.next_visit_time) for r in out]
     assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_numbering_equals_row_number_for_a_dominant_group(spark, many_slices):
+    df, _ = skewed_visits(spark)
+    order = [F.col("ts").desc_nulls_last(), F.col("placeID"), F.col("amount")]
+    got = numbered(df, ["userId"], order, "n")
+    want = ranked(df, ["userId"], order, "n")
+    assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
+    assert in_slices(df, ["userId"], order).where("userId = 'HOT'").select(SLICE).distinct().count() > 1
+
+
+def test_next_event_within_one_busy_day(spark, many_slices):
+    rows = [("HOT", i % 3, dt.datetime(2025, 1, 1) + dt.timedelta(seconds=i)) for i in range(5000)]
+    rows += [("HOT", 1, None), ("HOT", 2, None)]
+    df = spark.createDataFrame(rows, "userId string, placeID int, ts timestamp").repartition(4)
+    out = with_next_event(df, "userId", [F.col("ts").asc_nulls_first(), F.col("placeID")], "ts")
+    got = {(r.placeID if r.ts is None else r.ts): r.next_visit_time for r in out.collect()}
+    times = [r[2] for r in rows[:5000]]
+    assert got == {1: None, 2: times[0], **dict(zip(times, times[1:] + [None]))}
