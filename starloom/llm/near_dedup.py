@@ -7,10 +7,12 @@ first. Two texts agree in a register with the probability Jaccard similarity of
 A shingle stops as soon as its next arrival is later than what every register has.
 
 Texts that agree in all registers of a band share a bucket. Instead of all pairs, each member
-is checked against one of the bucket. What is then still apart in a bucket is tried again
-with several others, until a round finds no new link. A link is a Jaccard similarity of at
-least 0.8 between the whole sets of shingles. Linked texts form a class; texts with equal
-sets share one row throughout.
+is checked against one of the bucket, which joins most copies. Texts still apart in a bucket
+often share just a passage. They are grouped anew by their rarest shared shingles, which no
+similar pair can miss, and a growing number of each group's members meets all that are of
+another class, until all have met. A link is a Jaccard similarity of at least 0.8 between
+the whole sets of shingles. Linked texts form a class; texts with equal sets share one row
+throughout.
 
 Words are separated by white space; A-Z count as lower case. A text of one to four words is
 one shingle. Null, empty and blank texts have no shingle and are each alone.
@@ -22,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom import session
@@ -34,8 +36,8 @@ from starloom.sources.tables import read_table
 LEAST_SIMILAR = 0.8
 #: 24 bands of 5 registers miss a pair with a similarity of 0.8 once in 14,000 times.
 BANDS, ROWS = 24, 5
-#: Members of a bucket that a class still apart is checked against in each further turn.
-TRIES = 8
+#: Members of a group that meet all others in the first turn; each further turn takes four times as many.
+CENTRES = 32
 _ID_BITS = 50  # of a shingle's hash, so that a text's number in its slice fits above them
 
 
@@ -151,59 +153,106 @@ def _classes(rows: DataFrame, least: float) -> DataFrame:
         blocks.marked(stored, shares).where("marked").select("place", "doc.n", "doc.shingles"), "sets"
     )
     classes = sets.select("place", F.col("place").alias("class"))
-    checked: DataFrame | None = None  # no pair is checked twice
-    turn = 0
+    classes = _merged(classes, _similar(_with_least(buckets), sets, least))
+    groups = session.written(_rarest_shared(_still_apart(buckets, classes, sets), least), "groups")
+    done, more = 0, CENTRES
     while True:
-        pairs = _pairs(buckets, classes, turn)
-        if checked is not None:
-            pairs = pairs.join(checked, ["src", "dst"], "left_anti")
-        pairs = session.written(pairs, "pairs")
-        checked = pairs if checked is None else checked.unionByName(pairs)
-        links = session.written(_similar(pairs, sets, least), "links")
-        if links.isEmpty():
+        members = groups.join(classes, "place")
+        mixed = session.written(_mixed(members, "shingle").where(F.col("members") > done), "mixed")
+        if mixed.isEmpty():
             break
-        of = classes.select(F.col("place").alias("src"), F.col("class").alias("a"))
-        other = classes.select(F.col("place").alias("dst"), F.col("class").alias("b"))
-        joined = session.written(
-            links.join(of, "src").join(other, "dst").select(F.col("a").alias("src"), F.col("b").alias("dst")), "joined"
-        )
-        ends = joined.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-        merged = connected_components(ends, joined).select(F.col("node").alias("class"), "component")
-        classes = session.written(
-            classes.join(merged, "class", "left").select("place", F.coalesce("component", "class").alias("class")), "classes"
-        )
-        turn += 1
+        pairs = session.written(_with_centres(members.join(mixed, "shingle", "left_semi"), done, done + more, least), "pairs")
+        classes = _merged(classes, _similar(pairs, sets, least))
+        done, more = done + more, 4 * more
     whole = same.join(classes, "place", "left").select(*equal, F.coalesce("class", "place").alias("class"))
     return every.select("origin", "id", "place", *equal).join(whole, equal).select("origin", "id", "place", "class")
 
 
-def _pairs(buckets: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
-    """Pairs to check, in buckets whose members are not all of one class: a member of each
-    class with some of the whole bucket.
+def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """``place, class`` after the classes at both ends of each link became one."""
+    of = classes.select(F.col("place").alias("src"), F.col("class").alias("a"))
+    other = classes.select(F.col("place").alias("dst"), F.col("class").alias("b"))
+    links = session.written(links, "links")
+    joined = session.written(
+        links.join(of, "src").join(other, "dst").select(F.col("a").alias("src"), F.col("b").alias("dst")).distinct(),
+        "joined",
+    )
+    if joined.isEmpty():
+        return classes
+    ends = joined.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    merged = connected_components(ends, joined).select(F.col("node").alias("class"), "component")
+    return session.written(
+        classes.join(merged, "class", "left").select("place", F.coalesce("component", "class").alias("class")), "classes"
+    )
+
+
+def _with_least(buckets: DataFrame) -> DataFrame:
+    """Each member of a bucket with the bucket's least place, so that the bands of a group of
+    copies agree on whom to check."""
+    least = buckets.groupBy("bucket").agg(F.min("place").alias("src"))
+    return buckets.join(least, "bucket").where("src < place").select("src", F.col("place").alias("dst")).distinct()
+
+
+def _mixed(members: DataFrame, group: str) -> DataFrame:
+    """``group, members`` of the groups whose members are not all of one class."""
+    sizes = members.groupBy(group).agg(
+        F.count(F.lit(1)).alias("members"), F.min("class").alias("low"), F.max("class").alias("high")
+    )
+    return sizes.where("low < high").select(group, "members")
+
+
+def _still_apart(buckets: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
+    """The sets that share a bucket with one of another class."""
+    mixed = _mixed(buckets.join(classes, "place"), "bucket")
+    return sets.join(buckets.join(mixed, "bucket", "left_semi").select("place").distinct(), "place", "left_semi")
+
 
-    At first every member is a class of its own and meets the bucket's least place, so that
-    the bands of a group agree. Later turns choose TRIES others at random, anew each time.
+def _rarest_shared(sets: DataFrame, least: float) -> DataFrame:
+    """``shingle, place, n, position``: for each set, the shingles by which it can meet a similar one.
+
+    Order the shingles of a set from the most to the least frequent. A similar set has at
+    least ``least * n`` of them, so the rarest that both have stands at that position or
+    later. Shingles of one set alone don't count, which leaves out every set that shares
+    too little with all others.
+    """
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shingle = np.frombuffer(b"".join(batch["shingles"].to_pylist()), np.int32)
+            n = batch["n"].to_numpy()
+            rows = [np.repeat(batch["place"].to_numpy(), n), np.repeat(n, n), shingle]
+            yield pa.record_batch([pa.array(x) for x in rows], ["place", "n", "shingle"])
+
+    held = sets.select("place", "n", "shingles").mapInArrow(spread, "place long, n int, shingle int")
+    common = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    order = Window.partitionBy("place").orderBy(F.desc("holders"), "shingle")
+    return (
+        held.join(common, "shingle")
+        .withColumn("position", F.row_number().over(order))
+        .where(F.col("position") >= F.ceil(F.col("n") * F.lit(least) - F.lit(1e-6)))
+        .select("shingle", "place", "n", "position")
+    )
+
+
+def _with_centres(members: DataFrame, first: int, last: int, least: float) -> DataFrame:
+    """``src, dst``: the members of each group numbered after ``first`` up to ``last`` with
+    all that are of another class.
+
+    The group of the rarest shingle that two sets share bounds what they have in common: no
+    more than either's position there. Pairs that this keeps below ``least`` are left out.
     """
-    members = buckets.join(classes, "place")
-    if turn:
-        orders = [F.xxhash64("place", F.lit(turn * TRIES + k)) for k in range(TRIES)]
-    else:
-        orders = [F.col("place")]
-    chosen = (
-        members.groupBy("bucket")
-        .agg(F.min("class").alias("low"), F.max("class").alias("high"), *[F.min_by("place", o).alias(f"p{k}") for k, o in enumerate(orders)])
-        .where("low < high")
-        .select("bucket", F.array_distinct(F.array(*[f"p{k}" for k in range(len(orders))])).alias("others"))
+    number = F.row_number().over(Window.partitionBy("shingle").orderBy("place"))
+    centres = (
+        members.withColumn("number", number)
+        .where(F.col("number") <= last)
+        .where(F.col("number") > first)
+        .select("shingle", *[F.col(c).alias(f"centre_{c}") for c in ("place", "class", "n", "position")])
     )
-    apart = members.groupBy("bucket", "class").agg(F.min_by("place", orders[0]).alias("place"))
-    other = classes.select(F.col("place").alias("other"), F.col("class").alias("other_class"))
     return (
-        apart.join(chosen, "bucket")
-        .select("place", "class", F.explode("others").alias("other"))
-        .distinct()
-        .join(other, "other")
-        .where("class <> other_class")
-        .select(F.least("place", "other").alias("src"), F.greatest("place", "other").alias("dst"))
+        members.join(centres, "shingle")
+        .where("class <> centre_class")
+        .where(F.least("position", "centre_position") >= F.lit(least / (1 + least)) * (F.col("n") + F.col("centre_n")) - F.lit(1e-6))
+        .select(F.least("place", "centre_place").alias("src"), F.greatest("place", "centre_place").alias("dst"))
         .distinct()
     )
 

@@ -190,8 +190,8 @@ def shingle_set(text):
     return {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_near_duplicates_equal_brute_force(spark, small):
-    rows = [(r.doc_id, shingle_set(r.text)) for r in spark.read.parquet(f"{small}/documents.parquet").collect()]
+def assert_near_duplicates_equal_brute_force(docs):
+    rows = [(r.doc_id, shingle_set(r.text)) for r in docs.collect()]
     of = {number: number for number, _ in rows}
 
     def top(x):
@@ -203,10 +203,23 @@ def test_near_duplicates_equal_brute_force(spark, small):
         for b, right in rows[:k]:
             if left and right and len(left & right) >= 0.8 * len(left | right):
                 of[top(a)] = top(b)
-    found = {r.doc_id: r.class_id for r in near_dedup.near_duplicates_job(spark, small).collect()}
+    found = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(docs).collect()}
     assert len({(top(n), found[n]) for n in of}) == len({top(n) for n in of}) == len(set(found.values()))
 
 
+def test_near_duplicates_equal_brute_force(spark, small):
+    assert_near_duplicates_equal_brute_force(spark.read.parquet(f"{small}/documents.parquet"))
+
+
+def test_near_duplicates_among_texts_that_share_a_passage(spark, monkeypatch):
+    """Made-up texts: one long passage, and endings that only some pairs share."""
+    monkeypatch.setattr(near_dedup, "CENTRES", 1)
+    passage = " ".join(f"common{k}" for k in range(70))
+    endings = [" ".join(f"own{k // 2}x{j}" for j in range(16)) + f" last{k}" for k in range(40)]
+    rows = [(k, f"{passage} {ending}") for k, ending in enumerate(endings)]
+    assert_near_duplicates_equal_brute_force(spark.createDataFrame(rows, "doc_id long, text string").repartition(4))
+
+
 def test_near_duplicates_of_odd_rows(odd, none):
     rows = near_dedup.near_duplicates(odd).collect()
     assert len(rows) == len(ODD)
