@@ -218,10 +218,12 @@ def _rarest_shared(sets: DataFrame, least: float) -> DataFrame:
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shingle = np.frombuffer(b"".join(batch["shingles"].to_pylist()), np.int32)
-            n = batch["n"].to_numpy()
-            rows = [np.repeat(batch["place"].to_numpy(), n), np.repeat(n, n), shingle]
-            yield pa.record_batch([pa.array(x) for x in rows], ["place", "n", "shingle"])
+            for first in range(0, len(batch), 64):  # rows take four times the bytes of a set
+                part = batch.slice(first, 64)
+                shingle = np.frombuffer(b"".join(part["shingles"].to_pylist()), np.int32)
+                n = part["n"].to_numpy()
+                rows = [np.repeat(part["place"].to_numpy(), n), np.repeat(n, n), shingle]
+                yield pa.record_batch([pa.array(x) for x in rows], ["place", "n", "shingle"])
 
     held = sets.select("place", "n", "shingles").mapInArrow(spread, "place long, n int, shingle int")
     common = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
