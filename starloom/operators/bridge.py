@@ -6,7 +6,7 @@ The rules, which differ from the obvious ``explode_outer``:
 - an empty list gives no row at all (so a later replace-by-key leaves that key's
   stored tags alone);
 - a NULL element gives a NULL tag;
-- repeated elements and repeated records give repeated rows (no deduplication).
+- repeated elements and repeated records give repeated rows, unless ``distinct`` is set.
 
 ``explode_outer`` followed by ``coalesce`` would turn all three of NULL list, empty
 list and NULL element into ``unknown``; coalescing the *list* before a plain
@@ -28,11 +28,13 @@ def build_bridge(
     list_col: str,
     tag_name: str,
     *extra: Column | str,
+    distinct: bool = False,
 ) -> DataFrame:
     """Explode ``list_col`` into ``(key_name, tag_name, *extra)`` rows.
 
     ``key`` is the key expression (for instance a lenient cast of a text key); the
     ``extra`` columns (such as delivery provenance) are carried along unchanged.
+    With ``distinct``, rows equal in all these columns are kept once.
     """
     exploded = df.select(
         key.alias(key_name),
@@ -40,4 +42,5 @@ def build_bridge(
         *extra,
     )
     tail = [c for c in exploded.columns if c not in (key_name, "_raw_tag")]
-    return exploded.select(key_name, normalize_tag("_raw_tag").alias(tag_name), *tail)
+    rows = exploded.select(key_name, normalize_tag("_raw_tag").alias(tag_name), *tail)
+    return rows.distinct() if distinct else rows

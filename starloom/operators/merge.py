@@ -43,14 +43,22 @@ def without_keys_of(stored: DataFrame, other: DataFrame, keys: Sequence[str]) ->
     )
 
 
-def replace_by_key(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+def replace_by_key(
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str], delivered: DataFrame | None = None
+) -> DataFrame:
     """Every stored row whose key the batch does not carry, plus every batch row.
 
     A key present in the batch loses *all* its stored rows; keys absent from the batch
     keep theirs. Repeated rows stay repeated. Applying the same batch twice gives the
     same result.
+
+    ``delivered`` holds the keys to replace, if they are more than those of the batch rows: a
+    key delivered with an empty list has no row, and is cleared only if it is named here.
     """
-    kept = without_keys_of(stored, batch, keys)
+    replaced = batch.select(*keys)
+    if delivered is not None:
+        replaced = replaced.unionByName(delivered.select(*keys))
+    kept = without_keys_of(stored, replaced, keys)
     return kept.unionByName(batch.select(*stored.columns))
 
 
