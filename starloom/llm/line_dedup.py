@@ -1,14 +1,16 @@
 """Boilerplate lines, found by how many of a site's pages have them.
 
-A menu or footer stands on much of its own site and nowhere else, so a line is judged by
-the share of its site's pages that contain it. Each page counts a line once; counts are
-summed in every task before they are shuffled. The lines of a site that exceed the share
-are few (at most the site's mean number of lines a page, divided by the share), so they
-travel to the pages as one list for each site.
+A menu or footer stands on many different pages of its own site, so a line is judged by the
+share of its site's pages that contain it. Often only one section of a site has it, so a
+small share is enough. Pages with the same lines count as one: copies of a page don't make
+its text boilerplate. Each page counts a line once; counts are summed in every task before
+they are shuffled. The lines of a site that exceed the share are few (at most the site's
+mean number of lines a page, divided by the share), so they travel to the pages as one list
+for each site.
 
 Lines are compared without the white space around them, by a 64-bit hash within the site;
-blank lines are never boilerplate. A null text stays null and counts as a page without
-lines. Pages without a site form one site of their own.
+blank lines are never boilerplate. A null text stays null; all null texts of a site count as
+one page without lines. Pages without a site form one site of their own.
 """
 
 from __future__ import annotations
@@ -19,8 +21,8 @@ from pyspark.sql import functions as F
 from starloom import session
 from starloom.sources.tables import read_table
 
-#: Share of a site's pages, and number of pages, from which a line is boilerplate.
-MOST_SHARE, LEAST_PAGES = 0.1, 5
+#: Share of a site's different pages, and number of them, from which a line is boilerplate.
+MOST_SHARE, LEAST_PAGES = 0.02, 5
 
 
 def _key(line: Column) -> Column:
@@ -40,10 +42,11 @@ def drop_boilerplate_lines(
     rows = pages.select(F.struct("*").alias("page"), F.col(site).alias("site"))
     lines = F.split(F.col(f"page.`{text}`"), "\n", -1)
     blank = F.xxhash64(F.lit(""))
-    counted = rows.select(
-        "site", F.explode(F.array_distinct(F.transform(lines, _key))).alias("line")
-    ).groupBy("site", "line").agg(F.count(F.lit(1)).alias("having"))
-    total = rows.groupBy("site").agg(F.count(F.lit(1)).alias("total"))
+    different = rows.select("site", F.sort_array(F.array_distinct(F.transform(lines, _key))).alias("lines")).distinct()
+    counted = different.select("site", F.explode("lines").alias("line")).groupBy("site", "line").agg(
+        F.count(F.lit(1)).alias("having")
+    )
+    total = different.groupBy("site").agg(F.count(F.lit(1)).alias("total"))
     boilerplate = (
         counted.where((F.col("having") >= least_pages) & (F.col("line") != blank))
         .join(total.withColumnRenamed("site", "of"), F.col("site").eqNullSafe(F.col("of")))
@@ -71,14 +74,16 @@ def drop_boilerplate_lines_job(spark: SparkSession, root: str) -> DataFrame:
 
 #: The same result by plain counting.
 DROP_BOILERPLATE_LINES_SQL = r"""
-WITH d AS (SELECT row_number() OVER () AS n, * FROM documents),
+WITH d AS (SELECT row_number() OVER () AS n, *, list_sort(list_distinct(list_transform(string_split(text, chr(10)),
+    lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')))) AS lines FROM documents),
+p AS (SELECT DISTINCT source, lines FROM d),
+h AS (SELECT source, unnest(lines) AS key FROM p),
 l AS (SELECT n, source, regexp_replace(line, '^\s+|\s+$', '', 'g') AS key, line, k FROM (
     SELECT n, source, unnest(string_split(text, chr(10))) AS line,
         generate_subscripts(string_split(text, chr(10)), 1) AS k FROM d)),
-s AS (SELECT source, count(*) AS total FROM d GROUP BY 1),
-b AS (SELECT l.source, key FROM l JOIN s ON l.source IS NOT DISTINCT FROM s.source
-    WHERE key <> '' GROUP BY l.source, key, total
-    HAVING count(DISTINCT n) >= 5 AND count(DISTINCT n) > 0.1 * total),
+s AS (SELECT source, count(*) AS total FROM p GROUP BY 1),
+b AS (SELECT h.source, key FROM h JOIN s ON h.source IS NOT DISTINCT FROM s.source
+    WHERE key <> '' GROUP BY h.source, key, total HAVING count(*) >= 5 AND count(*) > 0.02 * total),
 k AS (SELECT n, string_agg(line, chr(10) ORDER BY k) FILTER (b.key IS NULL) AS text,
     count(b.key) AS dropped FROM l LEFT JOIN b ON l.source IS NOT DISTINCT FROM b.source AND l.key = b.key GROUP BY n)
 SELECT doc_id, source, CASE WHEN d.text IS NULL THEN NULL ELSE coalesce(k.text, '') END AS text,

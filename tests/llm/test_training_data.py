@@ -153,6 +153,16 @@ def test_boilerplate_is_judged_by_site(spark):
     assert found[99, None].text is None and found[99, None].lines_dropped == 0
 
 
+def test_boilerplate_of_a_few_pages_goes_but_not_what_only_copies_share(spark):
+    """Made-up pages: 3 % of a site have a footer, and one page has ten copies."""
+    rows = [(k, "a", f"page {k}\nabout it" + "\nfooter" * (k % 33 == 0) if k % 2 else f"page {k}" + "\nfooter" * (k % 33 == 0)) for k in range(200)]
+    rows = [(k, s, t.replace("about it", f"about {k}")) for k, s, t in rows] + [(200 + k, "a", "copied\ntext") for k in range(10)]
+    pages = spark.createDataFrame(rows, "page long, source string, text string")
+    found = {r.page: r for r in line_dedup.drop_boilerplate_lines(pages).collect()}
+    assert {n for n, r in found.items() if r.lines_dropped} == set(range(0, 200, 33))
+    assert found[66].text == "page 66" and found[203].text == "copied\ntext"
+
+
 def test_snapshots_of_a_chat_collapse(spark):
     # Made-up chats.
     long = ["hi", "hello", "more", "yes"]
