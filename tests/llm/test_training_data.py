@@ -175,6 +175,22 @@ def test_snapshots_of_a_chat_collapse(spark):
     assert found[3] == (2, "<|im_start|>user\nhi<|im_end|>\n<|im_start|>user\nother<|im_end|>\n")
 
 
+def test_turns_without_a_conversation_stay_apart(spark):
+    # Made-up chats.
+    rows = [(1, 0, "user", "hi"), (1, 1, "bot", "hello"), (None, 0, "user", "hi"), (None, 1, "bot", "hello")]
+    rows += [(None, 0, "user", "what"), (None, 7, "user", "what"), (2, 3, "user", "bye"), (None, 3, "user", "bye")]
+    out = chat_format.format_chats(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    said = lambda role, text: f"<|im_start|>{role}\n{text}<|im_end|>\n"
+    assert Counter(map(tuple, out.collect())) == Counter(
+        [
+            (1, 2, said("user", "hi") + said("bot", "hello")),
+            (2, 1, said("user", "bye")),
+            (None, 1, said("bot", "hello")),
+            (None, 1, said("user", "what")),
+        ]
+    )
+
+
 def test_language_is_right_for_held_out_texts(spark, small, odd, none):
     docs = spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "lang")
     found = language_id.identify_language_job(spark, small).join(docs, "doc_id").where("held_out").toPandas()
