@@ -6,7 +6,11 @@ the rate of its weight to random registers, and a register keeps the shingle tha
 first. Two texts agree in a register with the probability Jaccard similarity of their sets.
 A shingle stops as soon as its next arrival is later than what every register has.
 
-Texts that agree in all registers of a band share a bucket. Instead of all pairs, each member
+Links are judged by the plain sets, and a passage that one text repeats many times can keep
+the weighted signatures of two similar sets apart. A text with repeated shingles therefore
+has a second signature in which each shingle weighs one, as all do in a text without repeats.
+
+Texts that agree in all registers of a band, in either signature, share a bucket. Instead of all pairs, each member
 is checked against one of the bucket, which joins most copies. Texts still apart in a bucket
 often share just a passage. They are grouped anew by their rarest shared shingles, which no
 similar pair can miss, and a growing number of each group's members meets all that are of
@@ -71,6 +75,28 @@ def prob_minhash(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, text
     return owner.reshape(texts, registers)
 
 
+def _bands(owner: np.ndarray) -> np.ndarray:
+    """A hash of each band's number and registers, for each signature."""
+    band = np.tile(np.arange(BANDS, dtype=np.uint64), (len(owner), 1))
+    for k in range(ROWS):
+        band = mix(band + owner[:, k::ROWS] + np.uint64(k + 1))
+    return band
+
+
+def banded_signatures(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """``bands, starts``: the different bands of text ``i``, by weighted and by plain shingles,
+    are ``bands[starts[i]:starts[i + 1]]``."""
+    weighted = _bands(prob_minhash(text, shingle, weight, texts, BANDS * ROWS))
+    repeats = np.zeros(texts, bool)
+    repeats[text[weight > 1]] = True
+    own, again = repeats[text], np.flatnonzero(repeats)
+    number = np.cumsum(repeats) - 1
+    plain = weighted.copy()
+    plain[again] = _bands(prob_minhash(number[text[own]], shingle[own], np.ones(own.sum()), len(again), BANDS * ROWS))
+    there = np.concatenate([np.ones_like(weighted, bool), plain != weighted], axis=1)
+    return np.concatenate([weighted, plain], axis=1)[there], np.concatenate(([0], np.cumsum(there.sum(1))))
+
+
 def _features(text: str):
     """For each row: its origin and id, a hash of its set, its bands, and its set (the upper 32
     bits of each shingle, sorted)."""
@@ -79,10 +105,7 @@ def _features(text: str):
         for batch in batches:
             for first, part in slices(batch[text]):
                 at, shingle, weight = weighted_shingles(part)
-                owner = prob_minhash(at, shingle, weight, len(part), BANDS * ROWS)
-                band = np.zeros((len(part), BANDS), np.uint64)
-                for k in range(ROWS):
-                    band = mix(band + owner[:, k::ROWS] + np.uint64(k + 1))
+                band, starts = banded_signatures(at, shingle, weight, len(part))
                 ends = np.searchsorted(at, np.arange(len(part) + 1))
                 content = np.zeros(len(part), np.uint64)
                 some = np.flatnonzero(np.diff(ends))
@@ -90,14 +113,13 @@ def _features(text: str):
                     content[some] = np.add.reduceat(mix(shingle), ends[some])
                 small = (shingle >> np.uint64(_ID_BITS - 32)).astype(np.uint32)
                 size = pa.array((4 * ends).astype(np.int32)).buffers()[1]
-                width = pa.array((np.arange(len(part) + 1) * BANDS).astype(np.int32))
                 yield pa.record_batch(
                     [
                         batch["origin"].slice(first, len(part)),
                         batch["id"].slice(first, len(part)),
                         pa.array(np.diff(ends), pa.int32()),
                         pa.array(content.view(np.int64)),
-                        pa.ListArray.from_arrays(width, pa.array(band.view(np.int64).ravel())),
+                        pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(band.view(np.int64))),
                         pa.Array.from_buffers(pa.binary(), len(part), [None, size, pa.py_buffer(small.tobytes())]),
                     ],
                     ["origin", "id", "n", "content", "bands", "shingles"],
@@ -143,11 +165,9 @@ def _classes(rows: DataFrame, least: float) -> DataFrame:
     same = every.groupBy(*equal).agg(F.min("place").alias("place"))
     distinct = every.join(same.where("n > 0").select("place"), "place", "left_semi")
 
-    banded = distinct.select("place", F.posexplode("bands").alias("band", "value"))
-    shared = banded.groupBy("band", "value").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    buckets = session.written(
-        banded.join(shared, ["band", "value"]).select("place", F.xxhash64("band", "value").alias("bucket")), "buckets"
-    )
+    banded = distinct.select("place", F.explode("bands").alias("bucket"))
+    shared = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    buckets = session.written(banded.join(shared, "bucket").select("place", "bucket"), "buckets")
     shares = blocks.marks_of(buckets.select("place").distinct())
     sets = session.written(
         blocks.marked(stored, shares).where("marked").select("place", "doc.n", "doc.shingles"), "sets"

@@ -253,6 +253,16 @@ def test_near_duplicates_of_odd_rows(odd, none):
     assert sum(r.kept for r in rows) == blank + len({t for _, t, _ in ODD if (t or "").strip()})
     assert near_dedup.near_duplicates(none).count() == 0
     assert near_dedup.drop_near_duplicates(odd).columns == odd.columns
+def test_near_duplicates_of_which_one_repeats_a_line(spark):
+    """Made-up pairs: the second text has a line 50 times that the first lacks."""
+    rows = []
+    for k in range(40):
+        common = " ".join(f"common{k}x{j}" for j in range(104))
+        line = " ".join(f"line{k}x{j}" for j in range(15))
+        rows += [(2 * k, common), (2 * k + 1, common + f"\n{line}" * 50)]
+    assert_near_duplicates_equal_brute_force(spark.createDataFrame(rows, "doc_id long, text string").repartition(4))
+
+
 
 
 def test_signatures_estimate_similarity():
