@@ -200,8 +200,23 @@ def identify_language_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _with_letters(docs: DataFrame, text: str = "text") -> DataFrame:
+    """The documents whose text has a letter."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            letters = [LanguageModel._letters(part) for _, part in slices(batch["doc"].field(text))]
+            yield batch.filter(pa.array(np.concatenate([np.zeros(0, bool), *letters])))
+
+    rows = docs.select(F.struct("*").alias("doc"))
+    return rows.mapInArrow(keep, rows.schema).select("doc.*")
+
+
 def keep_identified(docs: DataFrame) -> DataFrame:
     """The documents whose language can be told, learning from their own ``lang`` labels.
-    Texts without a letter go; short or mixed texts, which are merely ambiguous, stay."""
+    Texts without a letter go; short or mixed texts, which are merely ambiguous, stay. Without
+    any label there is nothing to tell languages by, and every text with a letter stays."""
     model = train_language_model(docs)
+    if not model.languages:
+        return _with_letters(docs)
     return identify_language(docs, model).where(F.col("lang_pred") != UNKNOWN).select(*[F.col(f"`{c}`") for c in docs.columns])

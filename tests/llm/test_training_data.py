@@ -204,6 +204,13 @@ def test_language_is_right_for_held_out_texts(spark, small, odd, none):
     assert {r.lang_pred for r in language_id.identify_language(odd, nothing).collect()} == {"und"}
 
 
+def test_texts_without_any_label_stay_if_they_have_a_letter(odd):
+    unlabelled = odd.withColumn("lang", F.lit(None).cast("string"))
+    kept = language_id.keep_identified(unlabelled)
+    assert kept.columns == odd.columns
+    assert Counter(r.text for r in kept.collect()) == Counter(t for _, t, _ in ODD if re.search(r"[^\W\d_]", t or ""))
+
+
 def test_codewords_differ():
     for n in (2, 3, 7, 30):
         code = language_id.codewords(n)
