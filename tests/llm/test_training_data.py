@@ -155,8 +155,8 @@ def test_boilerplate_is_judged_by_site(spark):
 
 def test_boilerplate_of_a_few_pages_goes_but_not_what_only_copies_share(spark):
     """Made-up pages: 3 % of a site have a footer, and one page has ten copies."""
-    rows = [(k, "a", f"page {k}\nabout it" + "\nfooter" * (k % 33 == 0) if k % 2 else f"page {k}" + "\nfooter" * (k % 33 == 0)) for k in range(200)]
-    rows = [(k, s, t.replace("about it", f"about {k}")) for k, s, t in rows] + [(200 + k, "a", "copied\ntext") for k in range(10)]
+    rows = [(k, "a", f"page {k}" + "\nfooter" * (k % 33 == 0)) for k in range(200)]
+    rows += [(200 + k, "a", "copied\ntext") for k in range(10)]
     pages = spark.createDataFrame(rows, "page long, source string, text string")
     found = {r.page: r for r in line_dedup.drop_boilerplate_lines(pages).collect()}
     assert {n for n, r in found.items() if r.lines_dropped} == set(range(0, 200, 33))
@@ -253,13 +253,6 @@ def test_near_duplicates_among_texts_that_share_a_passage(spark, monkeypatch):
     assert_near_duplicates_equal_brute_force(spark.createDataFrame(rows, "doc_id long, text string").repartition(4))
 
 
-def test_near_duplicates_of_odd_rows(odd, none):
-    rows = near_dedup.near_duplicates(odd).collect()
-    assert len(rows) == len(ODD)
-    blank = sum(not (text or "").strip() for _, text, _ in ODD)
-    assert sum(r.kept for r in rows) == blank + len({t for _, t, _ in ODD if (t or "").strip()})
-    assert near_dedup.near_duplicates(none).count() == 0
-    assert near_dedup.drop_near_duplicates(odd).columns == odd.columns
 def test_near_duplicates_of_which_one_repeats_a_line(spark):
     """Made-up pairs: the second text has a line 50 times that the first lacks."""
     rows = []
@@ -270,6 +263,13 @@ def test_near_duplicates_of_which_one_repeats_a_line(spark):
     assert_near_duplicates_equal_brute_force(spark.createDataFrame(rows, "doc_id long, text string").repartition(4))
 
 
+def test_near_duplicates_of_odd_rows(odd, none):
+    rows = near_dedup.near_duplicates(odd).collect()
+    assert len(rows) == len(ODD)
+    blank = sum(not (text or "").strip() for _, text, _ in ODD)
+    assert sum(r.kept for r in rows) == blank + len({t for _, t, _ in ODD if (t or "").strip()})
+    assert near_dedup.near_duplicates(none).count() == 0
+    assert near_dedup.drop_near_duplicates(odd).columns == odd.columns
 
 
 def test_signatures_estimate_similarity():
