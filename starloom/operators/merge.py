@@ -101,3 +101,8 @@ def latest_rows_per_key(
     return df.alias("_r").join(
         latest.alias("_l"), _null_safe_match("_r", "_l", [*keys, *recency]), "left_semi"
     )
+
+
+def agreed(c: str) -> Column:
+    """An aggregate: the one value that all rows with a value agree on, else NULL."""
+    return F.when(F.min(c) == F.max(c), F.min(c))

@@ -41,6 +41,7 @@ from starloom.plans.merges import (
     labelled_bridges,
     latest_profiles,
 )
+from starloom.sources.recovery import stored_table
 from starloom.sources.schemas import (
     FACT_KEY,
     PLACE_BRIDGES,
@@ -106,7 +107,7 @@ def load_places(spark: SparkSession, store: str, place_feed: DataFrame) -> DataF
     place_feed = place_feed.persist()
     missing = null_key_records(place_feed, place_key("placeId"))
     log.info("place feed: %d records without a usable placeId", missing)
-    stored = {t: read_table(spark, store, t) for t, _ in PLACE_BRIDGES.values()}
+    stored = {t: stored_table(spark, store, t) for t, _ in PLACE_BRIDGES.values()}
     written = {
         table: _write(spark, store, table, df)
         for table, df in fold_place_bridges(stored, place_feed).items()
@@ -125,7 +126,7 @@ def load_users(
     missing = null_key_records(user_feed, F.col("userId"))
     log.info("user feed: %d records without a userId", missing)
     names = ["users", *[t for t, _ in USER_BRIDGES.values()], "fct_user_place_interaction"]
-    before = {t: read_table(spark, store, t).count() for t in names}
+    before = {t: stored_table(spark, store, t).count() for t in names}
 
     stored_users = read_table(spark, store, "users")
     _write(spark, store, "users", fold_users(stored_users, user_feed))

@@ -41,6 +41,8 @@ from starloom.plans.cleaning import (
     place_bridge_rows,
     user_bridge_rows,
 )
+from starloom.plans.storage import append_to_store, facts_of_days
+from starloom.sources.recovery import stored_table
 from starloom.sources.schemas import (
     FACT_COLUMNS,
     FACT_KEY,
@@ -53,7 +55,6 @@ from starloom.sources.schemas import (
 )
 from starloom.sources.tables import (
     conform,
-    partitioned_append,
     read_table,
     staged_overwrite,
     table_path,
@@ -194,15 +195,11 @@ def labelled_bridges(bridges: dict[str, DataFrame], key: str) -> DataFrame:
 # Store forms: apply a batch to the tables of a store folder.
 
 
-def _stored(spark: SparkSession, store: str, table: str) -> DataFrame:
-    return read_table(spark, store, table)
-
-
 def replace_bridge_in_store(
     spark: SparkSession, store: str, table: str, batch_rows: DataFrame, key: str
 ) -> DataFrame:
     """Replace-by-key merge of bridge rows into a stored bridge, staged."""
-    stored = _stored(spark, store, table)
+    stored = stored_table(spark, store, table)
     merged = conform(replace_by_key(stored, batch_rows.select(*stored.columns), [key]),
                      TABLE_SCHEMAS[table])
     return staged_overwrite(spark, merged, table_path(store, table))
@@ -210,7 +207,7 @@ def replace_bridge_in_store(
 
 def upsert_users_in_store(spark: SparkSession, store: str, user_feed: DataFrame) -> DataFrame:
     """Upsert the batch into the store's user dimension (staged) and return it."""
-    merged = conform(upsert_users(_stored(spark, store, "users"), user_feed),
+    merged = conform(upsert_users(stored_table(spark, store, "users"), user_feed),
                      TABLE_SCHEMAS["users"])
     return staged_overwrite(spark, merged, table_path(store, "users"))
 
@@ -221,17 +218,15 @@ def append_facts_in_store(
     """Append the batch facts that are not stored yet into their day partitions and
     return exactly the appended rows.
 
-    The batch's days are read from a projection of the batch (Catalyst prunes it to
-    the parsed visit days); the new facts are staged before the append, so appending
-    to the table cannot change which rows count as new while they are written.
+    The batch is written down first, so that it is computed once. Only the partitions of
+    its days are compared; the new facts are staged before the append, so appending to the
+    table cannot change which rows count as new while they are written.
     """
     schema = TABLE_SCHEMAS["fct_user_place_interaction"]
-    stored = _stored(spark, store, "fct_user_place_interaction")
-    fresh = conform(new_facts(stored, batch), schema)
-    staging = session.scratch_path(spark, "new-facts")
-    fresh.write.mode("errorifexists").parquet(staging)
-    appended = spark.read.schema(schema).parquet(staging)
-    partitioned_append(appended, table_path(store, "fct_user_place_interaction"))
+    batch = session.written(conform(batch, schema), "batch-facts")
+    stored = facts_of_days(spark, store, batch_days(batch))
+    appended = session.written(insert_if_absent(batch, stored, FACT_KEY), "new-facts")
+    append_to_store(spark, store, appended)
     return appended
 
 

@@ -17,9 +17,10 @@ from starloom import session
 from starloom.functions.numbers import lenient_double, lenient_float, lenient_int, lenient_long
 from starloom.functions.temporal import date_parts
 from starloom.functions.text import default_unknown
-from starloom.operators.merge import insert_if_absent, without_keys_of
+from starloom.operators.merge import without_keys_of
 from starloom.plans.cleaning import flatten_facts, place_bridge_rows
-from starloom.sources.schemas import FACT_KEY, TABLE_SCHEMAS, USERS_COLUMNS
+from starloom.plans.merges import new_facts
+from starloom.sources.schemas import TABLE_SCHEMAS, USERS_COLUMNS
 from starloom.sources.tables import (
     create_table,
     insert_into,
@@ -139,9 +140,10 @@ def anti_join_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def anti_join_composite_job(spark: SparkSession, root: str) -> DataFrame:
-    """Flattened feed facts whose (user, place, day) is not stored yet."""
-    batch = flatten_facts(_t(spark, root, "user_details"))
-    return insert_if_absent(batch, _t(spark, root, FACTS), FACT_KEY)
+    """Flattened feed facts whose (user, place, day) is not stored yet. Only stored facts of the
+    feed's days are compared."""
+    batch = session.written(flatten_facts(_t(spark, root, "user_details")), "batch-facts")
+    return new_facts(_t(spark, root, FACTS), batch)
 
 
 def group_sum_job(spark: SparkSession, root: str) -> DataFrame:

@@ -10,27 +10,35 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from starloom import session
 from starloom.sources.schemas import FACT_COLUMNS, FACT_SCHEMA, PARTITION_COLUMNS
+from starloom.sources.partitions import in_partitions, partition_files, partition_name, partition_names
+from starloom.sources.recovery import replace_partitions, stored_table
 from starloom.sources.tables import (
+    FINISHED,
     create_table,
     insert_into,
     partition_scan,
+    partitioned_append,
+    path_exists,
     read_table,
     sorted_preview,
     table_path,
 )
+from starloom.functions.numbers import money_sum
 from starloom.functions.temporal import date_parts
 
+FACTS = "fct_user_place_interaction"
+
 DEFAULT_DAY = dt.date(2025, 3, 15)
 PREVIEW_ROWS = 20
-# The folder value that Spark and Hive give a NULL partition value.
-NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+#: Size of a file that needs no merging.
+TARGET_BYTES = 128 << 20
 
 
 def partition_scan_job(spark: SparkSession, root: str, day: dt.date | str = DEFAULT_DAY) -> DataFrame:
@@ -83,79 +91,97 @@ def disagreeing(facts: DataFrame):
 def repair_fact_partitions(spark: SparkSession, store: str) -> DataFrame:
     """Move every fact of ``store`` into the partition named by its ``visitDate``.
 
-    Only partitions holding a disagreeing row are rewritten, together with the
-    partitions those rows move into; the partitions are found with semi-joins, not
-    gathered on the driver. The rewritten rows are staged first; the partitions are
-    then replaced through the catalog (``INSERT OVERWRITE`` of each affected
-    partition), so a partition whose rows all move away is emptied by Spark, also
-    one with a NULL value. Running it again finds nothing to do. Returns the repaired
-    table.
+    Only partitions holding a disagreeing row are rewritten, together with those that
+    its rows move into. The rewritten rows are staged first. A partition whose rows all
+    move away is emptied, also one with a NULL value. Running it again finds nothing to
+    do. Returns the repaired table.
+    """
+    session.prepare(spark)
+    path = table_path(store, FACTS)
+    facts = stored_table(spark, store, FACTS)
+    bad = partition_names(facts.where(disagreeing(facts)))
+    if bad:
+        moved = with_parts_from_visit_date(facts.where(in_partitions(bad)))
+        targets = partition_names(moved)
+        untouched = facts.where(in_partitions([name for name in targets if name not in bad]))
+        emptied = [name for name in bad if name not in targets]
+        replace_partitions(spark, path, moved.unionByName(untouched), emptied)
+    note_misplaced_facts(spark, store)
+    return read_table(spark, store, FACTS)
+
+
+def _misplaced_path(store: str) -> str:
+    return f"{table_path(store, FACTS)}.misplaced"
+
+
+def note_misplaced_facts(spark: SparkSession, store: str) -> DataFrame:
+    """Look through all stored facts for those outside the partition of their ``visitDate``, and
+    keep their ``partition, visitDate`` beside the table. Run it after another tool has written
+    facts; the jobs here keep the list up to date."""
+    facts = read_table(spark, store, FACTS)
+    found = facts.where(disagreeing(facts)).select(partition_name().alias("partition"), "visitDate").distinct()
+    found.write.mode("overwrite").parquet(_misplaced_path(store))
+    return spark.read.schema(found.schema).parquet(_misplaced_path(store))
+
+
+def misplaced_facts(spark: SparkSession, store: str) -> DataFrame:
+    """The list of ``note_misplaced_facts``, made now if there is none yet."""
+    if not path_exists(spark, f"{_misplaced_path(store)}/{FINISHED}"):
+        return note_misplaced_facts(spark, store)
+    return spark.read.schema("partition string, visitDate date").parquet(_misplaced_path(store))
+
+
+def facts_of_days(spark: SparkSession, store: str, days: Sequence[dt.date | None]) -> DataFrame:
+    """The stored facts with one of the given visit dates. Only the partitions of those days are
+    opened, and those known to hold such facts although they are of another day."""
+    stored = stored_table(spark, store, FACTS)
+    dated = F.col("visitDate").isin([d for d in days if d is not None])
+    dated = dated | F.col("visitDate").isNull() if None in days else dated
+    names = {"-/-/-" if d is None else f"{d.year}/{d.month}/{d.day}" for d in days}
+    names.update(r[0] for r in misplaced_facts(spark, store).where(dated).select("partition").distinct().collect())
+    return stored.where(in_partitions(sorted(names)) & dated)
+
+
+def append_to_store(spark: SparkSession, store: str, facts: DataFrame) -> None:
+    """Append facts to their partitions, and note those that lie outside that of their day."""
+    partitioned_append(facts, table_path(store, FACTS))
+    strays = facts.where(disagreeing(facts)).select(partition_name().alias("partition"), "visitDate").distinct()
+    if strays.isEmpty():
+        return
+    if path_exists(spark, f"{_misplaced_path(store)}/{FINISHED}"):
+        strays.write.mode("append").parquet(_misplaced_path(store))
+    else:
+        note_misplaced_facts(spark, store)
+
+
+def compact_facts(spark: SparkSession, store: str, target_bytes: int = TARGET_BYTES) -> DataFrame:
+    """Merge the small files of each day's partition of ``store`` into files of about
+    ``target_bytes``; rows stay as they are.
+
+    Only partitions with more files than their size asks for are rewritten, and only if the new
+    files have as many rows. Returns ``year, month, day, rows, files_before, files_after,
+    revenue`` of every partition.
     """
     session.prepare(spark)
-    path = table_path(store, "fct_user_place_interaction")
-    facts = spark.read.schema(FACT_SCHEMA).parquet(path)
-    bad = facts.where(disagreeing(facts)).select(*PARTITION_COLUMNS).distinct()
-    if bad.isEmpty():
-        return facts
-    moved = with_parts_from_visit_date(_in_partitions(facts, bad))
-    targets = moved.select(*PARTITION_COLUMNS).distinct()
-    untouched = _not_in_partitions(_in_partitions(facts, targets), bad)
-    staging = session.scratch_path(spark, "repair")
-    moved.unionByName(untouched).write.mode("errorifexists").parquet(staging)
-    staged = spark.read.schema(FACT_SCHEMA).parquet(staging)
-
-    emptied = [tuple(r) for r in _not_in_partitions(bad, targets).collect()]
-    name = f"facts_{uuid.uuid4().hex[:10]}"
-    create_table(spark, name, _text_partitions(), path, PARTITION_COLUMNS)
-    spark.catalog.recoverPartitions(name)
-    staged.createOrReplaceTempView(f"{name}_staged")
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        spark.sql(
-            f"INSERT OVERWRITE TABLE {name} PARTITION (year, month, day) "
-            f"SELECT /*+ REBALANCE(year, month, day) */ * FROM {name}_staged"
+    path = table_path(store, FACTS)
+    facts = stored_table(spark, store, FACTS)
+    before = session.written(partition_files(spark, path), "files")
+    wanted = F.greatest(F.lit(1), F.ceil(F.col("bytes") / target_bytes)).cast("int")
+    crowded = before.where(F.col("files") > wanted).select(partition_name().alias("name"), wanted.alias("wanted"))
+    sizes = {r.name: r.wanted for r in crowded.collect()}  # one for each day at most
+    if sizes:
+        rows = facts.where(in_partitions(sizes))
+        large = [F.when(partition_name() == name, F.lit(n)) for name, n in sizes.items() if n > 1]
+        share = F.pmod(F.monotonically_increasing_id(), F.coalesce(*large, F.lit(1)))
+        replace_partitions(
+            spark, path, rows, spread=lambda x: x.repartition(*PARTITION_COLUMNS, share), expected=rows.count()
         )
-        for part in emptied:
-            spec = ", ".join(
-                f"{c} = '{NULL_FOLDER if v is None else v}'" for c, v in zip(PARTITION_COLUMNS, part)
-            )
-            spark.sql(
-                f"INSERT OVERWRITE TABLE {name} PARTITION ({spec}) "
-                f"SELECT {', '.join(FACT_COLUMNS[:-3])} FROM {name}_staged WHERE false"
-            )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-    return spark.read.schema(FACT_SCHEMA).parquet(path)
-
-
-def _text_partitions() -> T.StructType:
-    """The fact columns with partition values as text, so that a partition with a NULL value
-    can be named by its folder."""
-    return T.StructType(
-        [T.StructField(f.name, T.StringType()) if f.name in PARTITION_COLUMNS else f for f in FACT_SCHEMA]
-    )
-
-
-def _renamed(parts: DataFrame) -> DataFrame:
-    return parts.select(*[F.col(c).alias(f"_p_{c}") for c in PARTITION_COLUMNS])
-
-
-def _same_partition_cond():
-    cond = None
-    for c in PARTITION_COLUMNS:
-        one = F.col(c).eqNullSafe(F.col(f"_p_{c}"))
-        cond = one if cond is None else cond & one
-    return cond
-
-
-def _in_partitions(df: DataFrame, parts: DataFrame) -> DataFrame:
-    return df.join(_renamed(parts), _same_partition_cond(), "left_semi")
-
-
-def _not_in_partitions(df: DataFrame, parts: DataFrame) -> DataFrame:
-    return df.join(_renamed(parts), _same_partition_cond(), "left_anti")
+    name = partition_name().alias("_name")
+    after = partition_files(spark, path).select(name, F.col("files").alias("files_after"))
+    stored = read_table(spark, store, FACTS).groupBy(*PARTITION_COLUMNS)
+    counted = stored.agg(F.count(F.lit(1)).alias("rows"), money_sum("salesAmount").alias("revenue")).withColumn("_name", name)
+    joined = counted.join(before.select(name, F.col("files").alias("files_before")), "_name").join(after, "_name")
+    return joined.select(*PARTITION_COLUMNS, "rows", "files_before", "files_after", "revenue")
 
 
 # Reference SQL (DuckDB dialect, tables as views under their names).

@@ -23,6 +23,11 @@ from pyspark.sql import types as T
 
 from starloom.sources.schemas import PARTITION_COLUMNS, TABLE_SCHEMAS
 
+#: What follows a table's name in that of a copy that is about to replace it.
+COPY = ".staging-"
+#: The file by which Spark marks a folder that it has written completely.
+FINISHED = "_SUCCESS"
+
 
 def table_path(root: str, name: str) -> str:
     """Where a table of a store lives."""
@@ -38,7 +43,8 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(root, name))
 
 
-def _fs_and_path(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The file system of a path, and the path as its own type."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -47,13 +53,13 @@ def _fs_and_path(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on its file system."""
-    fs, jpath = _fs_and_path(spark, path)
+    fs, jpath = file_system(spark, path)
     return bool(fs.exists(jpath))
 
 
 def remove_own_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created in the same run (staging folders only)."""
-    fs, jpath = _fs_and_path(spark, path)
+    fs, jpath = file_system(spark, path)
     if fs.exists(jpath):
         fs.delete(jpath, True)
 
@@ -73,9 +79,10 @@ def staged_overwrite(
 
     The result is written to a staging folder first; the target is overwritten from
     that copy; the staging folder is removed only after the overwrite succeeded.
+    Should the job stop in between, ``recovery.stored_table`` finishes the overwrite.
     Returns the new table as read back.
     """
-    staging = f"{target.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
+    staging = f"{target.rstrip('/')}{COPY}{uuid.uuid4().hex[:12]}"
     writer = df.write.mode("errorifexists")
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)

@@ -7,7 +7,9 @@ import os
 
 import pytest
 
-from starloom.plans import analytics, cleaning, graph, merges, quality, reports, storage, tags
+from starloom.plans import (
+    analytics, cleaning, customers, graph, merges, quality, reconcile, reports, star, storage, tags,
+)
 from tests.helpers import duck, same_rows
 
 CASES = {
@@ -74,6 +76,11 @@ CASES = {
     "payment_mismatch": (tags.payment_mismatch_job, tags.PAYMENT_MISMATCH_SQL),
     "place_tag_history": (tags.place_tag_history_job, tags.PLACE_TAG_HISTORY_SQL),
     "place_tag_churn": (tags.place_tag_churn_job, tags.PLACE_TAG_CHURN_SQL),
+    "visits_with_past_profile": (star.visits_with_past_profile_job, star.VISITS_WITH_PAST_PROFILE_SQL),
+    "flat_visits": (star.flat_visits_job, star.FLAT_VISITS_SQL),
+    "place_dimension": (star.place_dimension_job, star.PLACE_DIMENSION_SQL),
+    "reconcile_facts": (reconcile.reconcile_facts_job, reconcile.RECONCILE_FACTS_SQL),
+    "user_value_scores": (customers.user_value_scores_job, customers.USER_VALUE_SCORES_SQL),
     "place_pair_co_visits": (graph.place_pair_co_visits_job, graph.PLACE_PAIR_CO_VISITS_SQL),
 }
 
