@@ -255,7 +255,8 @@ def place_tag_history(place_feed: DataFrame, list_col: str = TAG) -> DataFrame:
 
     A delivery's set for a place is the distinct normalised tags of its records of
     that place; a delivery that produced no bridge row for the place (only empty
-    lists) leaves the set unchanged. A version starts whenever the set changes."""
+    lists) leaves the set unchanged. A version starts whenever the set changes, and names
+    the file that brought it: two deliveries can land at the same time."""
     rows = place_bridge_rows(place_feed, list_col, "landed_at", "source_file").where(
         F.col("placeId").isNotNull()
     )
@@ -270,7 +271,7 @@ def place_tag_history(place_feed: DataFrame, list_col: str = TAG) -> DataFrame:
     versions = changed.select("placeId", "tags", F.col("landed_at").alias("valid_from"), "source_file")
     wv = Window.partitionBy("placeId").orderBy("valid_from", "source_file")
     return versions.select(
-        "placeId", "tags", "valid_from", F.lead("valid_from").over(wv).alias("valid_to")
+        "placeId", "tags", "valid_from", F.lead("valid_from").over(wv).alias("valid_to"), "source_file"
     )
 
 
@@ -551,7 +552,7 @@ PLACE_TAG_HISTORY_SQL = _TAG_SETS_SQL + """
   where prev is null or prev <> tags
 )
 select placeId, tags, valid_from,
-  lead(valid_from) over (partition by placeId order by valid_from, source_file) as valid_to
+  lead(valid_from) over (partition by placeId order by valid_from, source_file) as valid_to, source_file
 from v
 """
 
