@@ -13,7 +13,6 @@ so does every text if there is nothing to learn from.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,7 +29,6 @@ FEATURES = 1 << 13
 UNKNOWN = "und"
 #: Below this share of the belief, the best language is not clearly ahead.
 CLEAR = 0.8
-_LETTER = re.compile(r"[^\W\d_]")
 _LOWER = np.arange(256, dtype=np.uint32)
 _LOWER[65:91] += 32
 _ASCII_LETTER = np.zeros(256, bool)
@@ -82,7 +80,7 @@ class LanguageModel:
         """The language of each text, and its share of the belief (0 to 1)."""
         names: list[str] = []
         scores: list[np.ndarray] = []
-        for _, part in slices(texts, (1 << 24) // max(8, self.code.shape[1])):
+        for _, part in slices(texts, (1 << 22) // max(8, self.code.shape[1])):
             found, offsets = _trigrams(part)
             sums = np.zeros((len(part), self.code.shape[1]))
             there = np.flatnonzero(np.diff(offsets))
@@ -105,7 +103,7 @@ class LanguageModel:
         so_far = np.concatenate(([0], np.cumsum(_ASCII_LETTER[raw])))
         out = so_far[offsets[1:]] > so_far[offsets[:-1]]
         for k in np.flatnonzero(~out & (np.diff(offsets) > 0)):
-            out[k] = bool(_LETTER.search(texts[int(k)].as_py()))
+            out[k] = any(map(str.isalpha, texts[int(k)].as_py()))
         return out
 
 

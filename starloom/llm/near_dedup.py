@@ -47,7 +47,7 @@ _ID_BITS = 50  # of a shingle's hash, so that a text's number in its slice fits
 
 def weighted_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``text, shingle, weight`` of the distinct shingles, sorted by text and shingle. At
-    most 16,384 texts at a time."""
+    most 16,384 texts at a time, as ``slices`` gives them."""
     found, starts = shingles(*word_hashes(texts))
     text = np.repeat(np.arange(len(texts), dtype=np.uint64), np.diff(starts))
     both = np.sort(text << np.uint64(_ID_BITS) | found >> np.uint64(64 - _ID_BITS))

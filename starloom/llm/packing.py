@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom import session
-from starloom.llm.tokenizing import WORD_BPE, encoder, tokenizer_path
-from starloom.llm.words import bound_batches
+from starloom.llm.tokenizing import ENCODED_BYTES, WORD_BPE, encoder, tokenizer_path
+from starloom.llm.words import bound_batches, slices
 from starloom.sources.tables import read_table
 
 LENGTH = 4096
@@ -91,11 +91,12 @@ def _pieces(path: str, end: int, room: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(path)
         for batch in batches:
-            for k in range(0, len(batch), 250):
-                part = batch.slice(k, 250)
+            for first, texts in slices(batch["text"], ENCODED_BYTES):
+                part = batch.slice(first, len(texts))
                 row, piece, start, length, check = [], [], [], [], []
-                for n, ids in enumerate(encode([t or "" for t in part["text"].to_pylist()])):
-                    ids += last
+                found, cuts = encode(texts)
+                for n, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())):
+                    ids = found[a:b].tobytes() + last
                     for number, at in enumerate(range(0, len(ids), 4 * room)):
                         own = ids[at : at + 4 * room]
                         row.append(n)

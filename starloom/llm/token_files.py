@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom import session
-from starloom.llm.tokenizing import BYTE_BPE, encoder, tokenizer_path
-from starloom.llm.words import bound_batches
+from starloom.llm.tokenizing import BYTE_BPE, ENCODED_BYTES, encoder, tokenizer_path
+from starloom.llm.words import bound_batches, slices
 from starloom.sources.tables import read_table
 
 END_OF_TEXT = 2
@@ -108,11 +108,11 @@ def _segments(path: str, end: int, most: int):
 
         for batch in batches:
             names = batch["doc"].to_pylist()
-            for k in range(0, len(names), 250):
-                texts = [t or "" for t in batch["text"].slice(k, 250).to_pylist()]
-                for name, found in zip(names[k : k + 250], encode(texts)):
+            for k, texts in slices(batch["text"], ENCODED_BYTES):
+                found, cuts = encode(texts)
+                for name, a, b in zip(names[k : k + len(texts)], cuts[:-1].tolist(), cuts[1:].tolist()):
                     docs.append(name)
-                    ids.append(found + last)
+                    ids.append(found[a:b].tobytes() + last)
                     ends.append((ends[-1] if ends else 0) + len(ids[-1]) // 4)
                     if ends[-1] >= most:
                         yield segment()

@@ -4,22 +4,29 @@ Merging a word's bytes costs far more than looking the word up, and most words o
 corpus repeat, so each Python worker keeps the ids of the words it has seen lately and
 asks the tokenizer only for new ones. Texts are cut only where the tokenizer starts a
 new piece anyway: at a single space between two other characters, and where a run of
-letters ends or begins. The ids are those of encoding the whole text at once.
+letters ends or begins. The ids are those of encoding the whole text at once. Words are
+split and looked up by Arrow, each different one of a slice once; a text that may have a
+special token goes to the tokenizer whole.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 BYTE_BPE = "byte_bpe_50k.json"
 WORD_BPE = "word_bpe_49k.json"
+#: Text to encode at a time: the more, the fewer words are looked up twice.
+ENCODED_BYTES = 1 << 21
 
-#: A space beside other white space: such texts are cut by ``CUT``, not at each space.
-CROWDED = re.compile(r" \s|\s ")
+_SPACES = r"[\t-\r\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+#: A space at an end or beside other white space: such texts are cut by ``CUT``, not at each space.
+CROWDED = rf" {_SPACES}|{_SPACES} |^ | $"
 CUT = re.compile(r"(?<=\S) (?=\S)")
 #: A word with the punctuation or line break after it.
 TAILED = re.compile(r"([^\W\d_]+)([.,]?)", re.UNICODE)
@@ -40,12 +47,13 @@ class _Remembering:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.young: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
         self.lines: dict[str, bytes] = {}  # of words after a line break, with the break
+        self.heads: dict[str, bytes] = {}  # of words at the start of a text
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.mark = {c: self._direct([c])[0] for c in ".,"}
 
     def _direct(self, texts: Sequence[str]) -> list[bytes]:
@@ -64,12 +72,22 @@ class _Remembering:
         raw, ends = ids.tobytes(), [*(4 * starts[1:]).tolist(), 4 * len(ids)]
         return {w: raw[a:b] for w, a, b in zip(words, (4 * starts).tolist(), ends)}
 
-    def learn(self, words: Iterable[str]) -> None:
+    def learn(self, words: Sequence[str]) -> list[bytes]:
+        """The ids of different words that each follow a space."""
         if len(self.young) > REMEMBERED // 2:
             self.old, self.young = self.young, {}
         if len(self.lines) > REMEMBERED // 8:
             self.lines = {}
         self._learn(set(words))
+        return list(map(self.young.__getitem__, words))
+
+    def first(self, words: Sequence[str]) -> list[bytes]:
+        """The ids of words that each begin a text."""
+        if len(self.heads) > REMEMBERED // 8:
+            self.heads = {}
+        new = list(set(words).difference(self.heads))
+        self.heads.update(zip(new, self._direct(new)))
+        return list(map(self.heads.__getitem__, words))
 
     def _learn(self, words: set[str]) -> None:
         young, old = self.young, self.old
@@ -96,22 +114,51 @@ class _Remembering:
             self.lines.update(zip(new, self._direct(new)))
             young.update((w, young[before] + self.lines[after]) for w, before, after in broken)
 
-    def encode_batch(self, texts: Sequence[str]) -> list[bytes]:
-        cut = [t.split(" ") if not CROWDED.search(t) else CUT.split(t) for t in texts]
-        heads = self._direct([c[0] for c in cut])
-        for c in cut:
-            del c[0]
-        self.learn(w for c in cut for w in c)
-        ids = self.young.__getitem__
-        return [head + b"".join(map(ids, c)) for head, c in zip(heads, cut)]
+    def _cut(self, texts: pa.Array) -> pa.ListArray:
+        """The words of each text. One that may have a special token is left whole."""
+        words = pc.split_pattern(texts, " ")
+        whole = np.zeros(len(texts), bool)
+        for token in self.special:
+            whole |= pc.match_substring(texts, token, ignore_case=True).to_numpy(zero_copy_only=False)
+        odd = whole | pc.match_substring_regex(texts, CROWDED).to_numpy(zero_copy_only=False)
+        if not odd.any():
+            return words
+        at = np.flatnonzero(odd)
+        own = [[t] if w else CUT.split(t) for t, w in zip(texts.take(pa.array(at)).to_pylist(), whole[at])]
+        order = np.arange(len(texts))
+        order[at] = len(texts) + np.arange(len(at))
+        return pa.concat_arrays([words, pa.array(own, words.type)]).take(pa.array(order))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """``ids, ends``: those of text ``i`` are ``ids[ends[i]:ends[i + 1]]``. A null text
+        counts as empty."""
+        if not len(texts):
+            return np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        cut = self._cut(pc.fill_null(texts.cast(pa.string()), ""))
+        offsets, coded = cut.offsets.to_numpy() - cut.offsets[0].as_py(), cut.flatten().dictionary_encode()
+        word, different = coded.indices.to_numpy().astype(np.int64), coded.dictionary.to_pylist()
+        # A text's first word follows no space, so it has an entry of its own.
+        heads = [different[k] for k in word[offsets[:-1]]]
+        word[offsets[:-1]] = len(different) + np.arange(len(heads))
+        if max(map(len, heads)) > 1_000:  # a text that was left whole need not be learned as a word too
+            used = np.isin(np.arange(len(different)), word)
+            different = [w if u else "" for w, u in zip(different, used)]
+        found = self.learn(different) + self.first(heads)
+
+        length = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        start = np.cumsum(length) - length
+        own = length[word]
+        ends = np.concatenate(([0], np.cumsum(own)))
+        at = np.repeat(start[word] - ends[:-1], own) + np.arange(ends[-1])
+        return np.frombuffer(b"".join(found), "<u4")[at], ends[offsets]
 
 
 _LOADED: dict[str, _Remembering] = {}
 
 
-def encoder(path: str) -> Callable[[Sequence[str]], list[bytes]]:
-    """A function from texts to their ids (little-endian unsigned 32-bit), loaded once
-    in each Python worker. Give it some hundred texts at a time."""
+def encoder(path: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+    """``encode`` of the tokenizer file, which is loaded once in each Python worker. Give it a
+    few megabytes of text at a time."""
     if path not in _LOADED:
         _LOADED[path] = _Remembering(path)
-    return _LOADED[path].encode_batch
+    return _LOADED[path].encode

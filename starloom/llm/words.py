@@ -24,7 +24,7 @@ _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 
 #: Most bytes that Spark hands to Python at once, unless the session says otherwise.
-BATCH_BYTES = "16m"
+BATCH_BYTES = "4m"
 
 
 def bound_batches(spark: SparkSession) -> None:
@@ -117,12 +117,13 @@ def shingles(
     return mix(out), out_starts
 
 
-def slices(texts: pa.Array, most: int = 1 << 21) -> Iterator[tuple[int, pa.Array]]:
-    """Consecutive parts of ``texts`` of at most ``most`` bytes, or of one longer text,
-    each with the index of its first text."""
+def slices(texts: pa.Array, most: int = 1 << 19, rows: int = 1 << 14) -> Iterator[tuple[int, pa.Array]]:
+    """Consecutive parts of ``texts`` of at most ``rows`` texts and ``most`` bytes, or of one
+    longer text, each with the index of its first text."""
     _, offsets = buffers(texts)
     k = 0
     while k < len(texts):
         top = max(k + 1, int(np.searchsorted(offsets, offsets[k] + most, "right")) - 1)
+        top = min(top, k + rows)
         yield k, texts.slice(k, top - k)
         k = top

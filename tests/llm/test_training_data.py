@@ -9,9 +9,11 @@ import os
 import re
 import zlib
 from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -199,7 +201,7 @@ def test_language_is_right_for_held_out_texts(spark, small, odd, none):
     model = language_id.train_language_model(odd)
     told = language_id.identify_language(odd, model).collect()
     assert len(told) == len(ODD)
-    assert all((r.lang_pred == "und") == (not re.search(r"[^\W\d_]", r.text or "")) for r in told)
+    assert all((r.lang_pred == "und") == (not any(map(str.isalpha, r.text or ""))) for r in told)
     nothing = language_id.train_language_model(none)
     assert {r.lang_pred for r in language_id.identify_language(odd, nothing).collect()} == {"und"}
 
@@ -211,6 +213,22 @@ def test_texts_without_any_label_stay_if_they_have_a_letter(odd):
     assert Counter(r.text for r in kept.collect()) == Counter(t for _, t, _ in ODD if re.search(r"[^\W\d_]", t or ""))
 
 
+def test_number_signs_are_no_letters():
+    texts = ["½ ² Ⅷ ٣ _ 1", "ª", "日", "", None, "é"]
+    assert language_id.LanguageModel._letters(pa.array(texts)).tolist() == [False, True, True, False, False, True]
+
+
+def test_many_short_texts_stay_apart(spark):
+    """More texts in one batch than a slice may have, each with words of its own."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "40000")
+    docs = spark.range(0, 20_000, 1, 1).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.lit("text"), "id").alias("text"))
+    found = near_dedup.near_duplicates(docs).where("doc_id <> class_id").count()
+    spark.conf.set(key, before)
+    assert found == 0
+
+
 def test_codewords_differ():
     for n in (2, 3, 7, 30):
         code = language_id.codewords(n)
@@ -334,24 +352,32 @@ def test_tiles_are_longest_first_and_apart():
 
 
 ODD_TEXTS = [
-    "", " ", "  a", "a  b", "a \n b", "x\ty", "x a.\nB c", "x a\n\nb\n", "x \nb.\n", "x a\n.b\nc", "it's don't", "<|endoftext|> a", "A.B,c ...", "é é", "日本 語 1 2a", "\x1c a", "😀 a", "ª º"
+    "hi <|endoftext|> a", "<|ENDOFTEXT|>", "a ", "a   b", " a b", "x\u3000 y", "", " ", "  a", "a  b", "a \n b", "x\ty", "x a.\nB c", "x a\n\nb\n", "x \nb.\n", "x a\n.b\nc", "it's don't", "<|endoftext|> a", "A.B,c ...", "é é", "日本 語 1 2a", "\x1c a", "😀 a", "ª º"
 ]
 
 
+plain = cache(Tokenizer.from_file)
+
+
+def plain_ids(path, text):
+    return plain(path).encode(text or "", add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("path", [BYTE, WORD])
-def test_ids_are_those_of_whole_texts(path):
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    for text, ids in zip(ODD_TEXTS, tokenizing.encoder(path)(ODD_TEXTS)):
-        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+def test_ids_are_those_of_whole_texts(path, small):
+    texts = pq.read_table(f"{small}/documents.parquet", columns=["text"])["text"].combine_chunks().slice(0, 100)
+    texts = pa.concat_arrays([pa.array([*ODD_TEXTS, None, *ODD_TEXTS]), texts.cast(pa.string())])
+    for _ in range(2):  # the second time every word is known
+        ids, ends = tokenizing.encoder(path)(texts)
+        for text, a, b in zip(texts.to_pylist(), ends, ends[1:]):
+            assert ids[a:b].tolist() == plain_ids(path, text)
 
 
 def test_token_files_round_trip(spark, odd, none, tmp_path):
     path = str(tmp_path / "ids")
     token_files.write_token_files(odd, path, BYTE, segment_ids=50)
-    encode = tokenizing.encoder(BYTE)
     texts = sorted(((n, t or "") for n, t, _ in ODD), key=lambda r: (key(r[0]), r[1]))
-    want = [encode([t])[0] + np.array([2], "<u4").tobytes() for _, t in texts]
+    want = [np.array([*plain_ids(BYTE, t), 2], "<u4").tobytes() for _, t in texts]
     rows = sorted(token_files.read_token_files(spark, path).collect(), key=lambda r: r.start)
     assert [r.doc_id for r in rows] == [n for n, _ in texts]
     assert sorted(bytes(r.ids) for r in rows) == sorted(want)
@@ -360,6 +386,8 @@ def test_token_files_round_trip(spark, odd, none, tmp_path):
     asked = spark.range(0, len(stream) + 50, 37).withColumnRenamed("id", "position")
     found = {r.position: r.token for r in token_files.tokens_at(asked, path).collect()}
     assert found == {k: stream[k] for k in range(0, len(stream), 37)}
+    token_files.write_token_files(none, f"{path}-none", BYTE)
+    assert token_files.read_token_files(spark, f"{path}-none").count() == 0
 
 
 def test_direct_codes_give_every_value():
@@ -374,6 +402,13 @@ def test_packing_is_gapless_and_tight(odd, none):
     before = rows.groupby("sequence_id")["length"].cumsum() - rows["length"]
     assert (before == rows["offset"]).all()
     assert rows.groupby("sequence_id")["length"].sum().max() <= 64
+    # Each document's pieces are all there, one after the other, with its own ids.
+    want = Counter()
+    for number, text, _ in ODD:
+        ids = np.array([*plain_ids(WORD, text), 1], "<u4")
+        want.update((number, k, 64 * k, len(ids[64 * k : 64 * k + 64]), zlib.crc32(ids[64 * k : 64 * k + 64])) for k in range(-(-len(ids) // 64)))
+    found = rows[["doc_id", "piece", "start", "length", "ids_crc32"]].itertuples(index=False)
+    assert Counter((None if math.isnan(r[0]) else r[0], *r[1:]) for r in found) == want
     assert packing.pack_documents(none, WORD).count() == 0
     lengths = np.random.default_rng(3).integers(1, 2_000, 5_000)
     sequence, _ = packing.best_two_fit(lengths)
