@@ -7,6 +7,7 @@ are hashed a few megabytes at a time.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -117,9 +118,20 @@ def shingles(
     return mix(out), out_starts
 
 
+_TRIM = getattr(ctypes.CDLL(None), "malloc_trim", None)
+
+
+def release_memory() -> None:
+    """Return freed memory to the system. Spark keeps Python workers for later jobs, and they
+    would keep all that they once needed."""
+    pa.default_memory_pool().release_unused()
+    if _TRIM is not None:
+        _TRIM(0)
+
+
 def slices(texts: pa.Array, most: int = 1 << 19, rows: int = 1 << 14) -> Iterator[tuple[int, pa.Array]]:
     """Consecutive parts of ``texts`` of at most ``rows`` texts and ``most`` bytes, or of one
-    longer text, each with the index of its first text."""
+    longer text, each with the index of its first text. What they took is released after the last one."""
     _, offsets = buffers(texts)
     k = 0
     while k < len(texts):
@@ -127,3 +139,4 @@ def slices(texts: pa.Array, most: int = 1 << 19, rows: int = 1 << 14) -> Iterato
         top = min(top, k + rows)
         yield k, texts.slice(k, top - k)
         k = top
+    release_memory()
