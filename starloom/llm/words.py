@@ -131,7 +131,7 @@ def release_memory() -> None:
 
 def slices(texts: pa.Array, most: int = 1 << 19, rows: int = 1 << 14) -> Iterator[tuple[int, pa.Array]]:
     """Consecutive parts of ``texts`` of at most ``rows`` texts and ``most`` bytes, or of one
-    longer text, each with the index of its first text. What they took is released after the last one."""
+    longer text, each with the index of its first text. Memory is released after the last."""
     _, offsets = buffers(texts)
     k = 0
     while k < len(texts):
