@@ -14,6 +14,10 @@ from starloom.llm import decontaminate, exact_dedup, language_id, near_dedup, pa
 from starloom.llm.tokenizing import WORD_BPE, tokenizer_path
 from starloom.sources.tables import read_table
 
+#: Words that a Python worker remembers while it packs. The executors still hold the memory that
+#: earlier stages made them take, so packing gets less of it here than in a job of its own.
+REMEMBERED = 100_000
+
 
 def identified(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents whose language can be told."""
@@ -37,7 +41,7 @@ def unleaked(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def packed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Where each document lies in the training sequences."""
-    return packing.pack_documents(docs, tokenizer_path(WORD_BPE))
+    return packing.pack_documents(docs, tokenizer_path(WORD_BPE), remembered=REMEMBERED)
 
 
 STAGES = [

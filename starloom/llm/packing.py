@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom import session
-from starloom.llm.tokenizing import ENCODED_BYTES, WORD_BPE, encoder, tokenizer_path
+from starloom.llm.tokenizing import ENCODED_BYTES, REMEMBERED, WORD_BPE, encoder, tokenizer_path
 from starloom.llm.words import bound_batches, slices
 from starloom.sources.tables import read_table
 
@@ -84,12 +84,12 @@ def best_two_fit(lengths: np.ndarray, room: int = LENGTH) -> tuple[np.ndarray, n
     return sequence, offset
 
 
-def _pieces(path: str, end: int, room: int):
+def _pieces(path: str, end: int, room: int, remembered: int):
     """For documents: their pieces, with place, length and checksum."""
     last = np.array([end], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(path)
+        encode = encoder(path, remembered)
         for batch in batches:
             for first, texts in slices(batch["text"], ENCODED_BYTES):
                 part = batch.slice(first, len(texts))
@@ -120,16 +120,20 @@ def pack_documents(
     end: int = END_OF_TEXT,
     room: int = LENGTH,
     share: int = SHARE,
+    remembered: int = REMEMBERED,
 ) -> DataFrame:
     """One row for each piece: its document's id, ``piece`` (from 0), ``start`` (ids of the
     document before it), ``length``, ``ids_crc32`` (of the ids as little-endian unsigned
-    32-bit integers), ``sequence_id`` and ``offset`` (its place in the sequence)."""
+    32-bit integers), ``sequence_id`` and ``offset`` (its place in the sequence).
+
+    ``remembered`` words are kept by each Python worker with their ids: fewer need less memory
+    and more time, and the result is the same."""
     session.work_dir(docs.sparkSession)
     bound_batches(docs.sparkSession)
     rows = docs.select(F.col(id_column).alias("id"), F.col(text).cast("string").alias("text"))
     fields = [T.StructField("piece", T.IntegerType())]
     fields += [T.StructField(name, T.LongType()) for name in ("start", "length", "ids_crc32")]
-    pieces = rows.mapInArrow(_pieces(tokenizer, end, room), T.StructType([rows.schema["id"], *fields])).checkpoint()
+    pieces = rows.mapInArrow(_pieces(tokenizer, end, room, remembered), T.StructType([rows.schema["id"], *fields])).checkpoint()
     shares = max(1, round(pieces.count() / share))
 
     def pack(rows: pa.Table) -> pa.Table:

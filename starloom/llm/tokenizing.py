@@ -30,7 +30,8 @@ CROWDED = rf" {_SPACES}|{_SPACES} |^ | $"
 CUT = re.compile(r"(?<=\S) (?=\S)")
 #: A word with the punctuation or line break after it.
 TAILED = re.compile(r"([^\W\d_]+)([.,]?)", re.UNICODE)
-#: Words remembered by a worker before the older half is forgotten (some 150 MB).
+#: Words remembered by a worker before the older half is forgotten (some 200 MB). Fewer take
+#: less memory and more time: a tenth saves 100 MB and costs a third more CPU time.
 REMEMBERED = 1_000_000
 
 
@@ -42,7 +43,8 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 class _Remembering:
     """Ids, as little-endian unsigned 32-bit bytes, of words that follow a space."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int):
+        self.remembered = remembered
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -74,16 +76,16 @@ class _Remembering:
 
     def learn(self, words: Sequence[str]) -> list[bytes]:
         """The ids of different words that each follow a space."""
-        if len(self.young) > REMEMBERED // 2:
+        if len(self.young) > self.remembered // 2:
             self.old, self.young = self.young, {}
-        if len(self.lines) > REMEMBERED // 8:
+        if len(self.lines) > self.remembered // 8:
             self.lines = {}
         self._learn(set(words))
         return list(map(self.young.__getitem__, words))
 
     def first(self, words: Sequence[str]) -> list[bytes]:
         """The ids of words that each begin a text."""
-        if len(self.heads) > REMEMBERED // 8:
+        if len(self.heads) > self.remembered // 8:
             self.heads = {}
         new = list(set(words).difference(self.heads))
         self.heads.update(zip(new, self._direct(new)))
@@ -153,12 +155,12 @@ class _Remembering:
         return np.frombuffer(b"".join(found), "<u4")[at], ends[offsets]
 
 
-_LOADED: dict[str, _Remembering] = {}
+_LOADED: dict[tuple[str, int], _Remembering] = {}
 
 
-def encoder(path: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+def encoder(path: str, remembered: int = REMEMBERED) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
     """``encode`` of the tokenizer file, which is loaded once in each Python worker. Give it a
     few megabytes of text at a time."""
-    if path not in _LOADED:
-        _LOADED[path] = _Remembering(path)
-    return _LOADED[path].encode
+    if (path, remembered) not in _LOADED:
+        _LOADED[path, remembered] = _Remembering(path, remembered)
+    return _LOADED[path, remembered].encode
