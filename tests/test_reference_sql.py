@@ -8,7 +8,7 @@ import os
 import pytest
 
 from starloom.plans import (
-    analytics, cleaning, customers, graph, merges, quality, reconcile, reports, star, storage, tags,
+    analytics, anonymous, cleaning, customers, graph, merges, outliers, quality, reconcile, reports, star, storage, tags,
 )
 from tests.helpers import duck, same_rows
 
@@ -80,6 +80,8 @@ CASES = {
     "flat_visits": (star.flat_visits_job, star.FLAT_VISITS_SQL),
     "place_dimension": (star.place_dimension_job, star.PLACE_DIMENSION_SQL),
     "reconcile_facts": (reconcile.reconcile_facts_job, reconcile.RECONCILE_FACTS_SQL),
+    "unusual_amounts": (outliers.unusual_amounts_job, outliers.UNUSUAL_AMOUNTS_SQL),
+    "anonymous_visits": (anonymous.anonymous_visits_job, anonymous.ANONYMOUS_VISITS_SQL),
     "user_value_scores": (customers.user_value_scores_job, customers.USER_VALUE_SCORES_SQL),
     "place_pair_co_visits": (graph.place_pair_co_visits_job, graph.PLACE_PAIR_CO_VISITS_SQL),
 }
