@@ -2,29 +2,17 @@
 
 Both algorithms keep one row per node and one row per edge in Spark and iterate
 with joins and aggregates; nothing is gathered on the driver except one convergence
-number per round. Every few rounds the state is checkpointed to the session's
-checkpoint folder, which cuts the lineage so that a lost executor recomputes at most
-a few rounds and the plans stay small.
+number per round. Each round's state is written to the session's work folder, so a
+round never repeats earlier work and the plans stay small.
 """
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom import session
 
-CHECKPOINT_EVERY = 4
-
-
-def _cut(df: DataFrame, round_no: int) -> DataFrame:
-    if round_no % CHECKPOINT_EVERY == 0:
-        session.work_dir(df.sparkSession)
-        return df.checkpoint(eager=True)
-    return df
-
 
 def both_directions(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Each undirected edge as two directed ones."""
@@ -74,41 +62,47 @@ def weighted_pagerank(
 ) -> DataFrame:
     """``node, score`` on an undirected weighted graph (columns ``src, dst, w``).
 
-    Solves r(i) = (1 - d) / N + d * sum_j r(j) * w(i, j) / W(j) by power iteration,
-    where W(j) is the total weight at j. Every score is at least (1 - d) / N, and the
-    remaining error is at most d / (1 - d) times the L1 change of the last round, so
-    iteration stops once that change falls below ``rel_tol * (1 - d) / N`` (the
-    change is measured at each checkpoint). Scores sum to 1.
+    Solves r(i) = (1 - d) / N + d * sum_j r(j) * w(i, j) / W(j), where W(j) is the total
+    weight at j, by Chebyshev iteration: each round steps beyond the plain update by what
+    the round before has shown. Since the graph is undirected, the error falls by almost
+    half a round, however large the graph is. Let c be the greatest change that a plain
+    update would still make to any r(i) / W(i). Then r(i) is off by at most
+    c * W(i) / (1 - d), and the loop ends when this is below ``rel_tol * r(i)`` for all
+    nodes. Scores sum to 1.
     """
-    directed = edges.select("src", "dst", "w").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "w")
+    ends = F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    links = session.bucketed(edges.select(F.inline(ends), "w"), "src", "links")
+    totals = session.written(
+        links.groupBy(F.col("src").alias("node")).agg(F.sum("w").alias("total_w")), "total-weights"
     )
-    out_weight = directed.groupBy("src").agg(F.sum("w").alias("total_w"))
-    transitions = directed.join(out_weight, "src").select(
-        "src", "dst", (F.col("w") / F.col("total_w")).alias("p")
-    )
-    session.work_dir(edges.sparkSession)
-    transitions = transitions.checkpoint(eager=True)
-    nodes = out_weight.select(F.col("src").alias("node"))
-    n = nodes.count()
+    n, all_w = totals.agg(F.count(F.lit(1)), F.sum("total_w")).first()
     if n == 0:
-        return nodes.select("node", F.lit(None).cast("double").alias("score"))
-    ranks = nodes.select("node", F.lit(1.0 / n).alias("score"))
+        return totals.select("node", F.lit(None).cast("double").alias("score"))
     base = (1.0 - damping) / n
-    tol = rel_tol * base
-    for round_no in itertools.count(1):
-        flow = transitions.join(ranks, transitions["src"] == ranks["node"]).groupBy("dst").agg(
-            F.sum(F.col("score") * F.col("p")).alias("inflow")
+    start = F.lit(base) + F.lit(damping / all_w) * F.col("total_w")
+    ranks = totals.select("node", "total_w", start.alias("score"), start.alias("before"))
+    step = 1.0
+    while True:
+        shares = ranks.select(F.col("node").alias("src"), (F.col("score") / F.col("total_w")).alias("share"))
+        flow = (
+            links.join(shares.hint("shuffle_hash"), "src")
+            .groupBy(F.col("dst").alias("node"))
+            .agg(F.sum(F.col("share") * F.col("w")).alias("inflow"))
         )
-        new = ranks.join(flow, ranks["node"] == flow["dst"], "left").select(
-            "node",
-            (F.lit(base) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("score"),
-            F.col("score").alias("_old"),
+        plain = F.lit(base) + F.lit(damping) * F.col("inflow")
+        ranks = session.written(
+            ranks.join(flow, "node").select(
+                "node",
+                "total_w",
+                (F.lit(step) * (plain - F.col("before")) + F.col("before")).alias("score"),
+                F.col("score").alias("before"),
+                (F.abs(plain - F.col("score")) / F.col("total_w")).alias("change"),
+            ),
+            "ranks",
         )
-        new = _cut(new, round_no)
-        ranks = new.select("node", "score")
-        if round_no % CHECKPOINT_EVERY == 0:
-            delta = new.agg(F.sum(F.abs(F.col("score") - F.col("_old")))).first()[0]
-            if delta is not None and delta < tol:
-                break
-    return ranks
+        change, scale = ranks.agg(
+            F.max("change"), F.max(F.col("total_w") / F.greatest("before", F.lit(base)))
+        ).first()
+        if change * scale <= rel_tol * (1.0 - damping):
+            return ranks.select("node", F.col("before").alias("score"))
+        step = 1.0 / (1.0 - damping**2 * step / (2.0 if step == 1.0 else 4.0))

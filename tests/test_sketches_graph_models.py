@@ -10,7 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.operators.graph import connected_components
+from starloom import session
+from starloom.operators.graph import connected_components, weighted_pagerank
 from starloom.plans import graph, modeling, sketches, tags
 from starloom.sources.tables import read_table
 
@@ -134,6 +135,20 @@ def test_place_rank_matches_dense_solution(spark, small):
     assert sum(got.values()) == pytest.approx(1.0, rel=1e-6)
 
 
+def test_rank_takes_few_rounds_on_a_star_with_a_long_tail(spark, monkeypatch):
+    rounds = []
+    write = session.written
+    monkeypatch.setattr(session, "written", lambda df, label: rounds.append(label) or write(df, label))
+    pairs = [(0, k, 1.0 + k % 3) for k in range(1, 60)] + [(k, k + 1, 500.0) for k in range(59, 99)]
+    got = {r.node: r.score for r in weighted_pagerank(spark.createDataFrame(pairs, "src long, dst long, w double")).collect()}
+    assert 0 < rounds.count("ranks") < 45
+    w = np.zeros((100, 100))
+    for a, b, weight in pairs:
+        w[a, b] = w[b, a] = weight
+    want = np.linalg.solve(np.eye(100) - 0.85 * w / w.sum(axis=0), np.full(100, 0.0015))
+    assert [got[k] for k in range(100)] == pytest.approx(list(want), rel=1e-5)
+
+
 def test_rating_model_beats_the_mean(spark, data_dir):
     import os
 
