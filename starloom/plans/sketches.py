@@ -1,14 +1,15 @@
 """Approximate answers that stay cheap on skewed data.
 
-- distinct visitors per place and per day from HyperLogLog++ sketches
-  (``approx_count_distinct``), merged across partitions, so the flagship place never
-  needs its full set of users in one task;
+- distinct visitors per place and per day from HyperLogLog sketches, merged across
+  partitions, so the flagship place never needs its full set of users in one task;
 - heavy-hitter places: places taking at least a given share of all visits.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom import session
@@ -18,12 +19,20 @@ from starloom.sources.tables import read_table
 DISTINCT_RSD = 0.01
 
 
+def _sketch(rsd: float) -> Column:
+    """A sketch of the distinct users. It starts as a short list of hashes and only
+    grows with the users it has seen, so many groups with few users each take little memory."""
+    registers = max(4, min(21, math.ceil(2 * math.log2(1.04 / rsd))))
+    user = F.when(F.col("userId").isNotNull(), F.xxhash64("userId"))
+    return F.hll_sketch_agg(user, F.lit(registers))
+
+
 def approx_distinct_users_by_place(facts: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Per place: exact visits and a sketch estimate of distinct visitors."""
     f = facts.where(F.col("placeID").isNotNull())
     return f.groupBy("placeID").agg(
         F.count(F.lit(1)).alias("visits"),
-        F.approx_count_distinct("userId", rsd).cast("bigint").alias("visitors_estimate"),
+        F.hll_sketch_estimate(_sketch(rsd)).alias("visitors_estimate"),
     )
 
 
@@ -32,7 +41,7 @@ def approx_daily_distinct_users(facts: DataFrame, rsd: float = DISTINCT_RSD) ->
     f = facts.where(F.col("visitDate").isNotNull())
     return f.groupBy("visitDate").agg(
         F.count(F.lit(1)).alias("visits"),
-        F.approx_count_distinct("userId", rsd).cast("bigint").alias("users_estimate"),
+        F.hll_sketch_estimate(_sketch(rsd)).alias("users_estimate"),
     )
 
 

@@ -149,6 +149,14 @@ def test_rank_takes_few_rounds_on_a_star_with_a_long_tail(spark, monkeypatch):
     assert [got[k] for k in range(100)] == pytest.approx(list(want), rel=1e-5)
 
 
+def test_sketches_of_small_places_stay_small(spark):
+    """Map tasks send one sketch for each place, so its size counts."""
+    visits = spark.range(20_000).selectExpr("id div 2 AS placeID", "concat('U', id) AS userId")
+    one = visits.groupBy("placeID").agg(sketches._sketch(sketches.DISTINCT_RSD).alias("s"))
+    assert one.selectExpr("max(length(s))").first()[0] < 100
+    assert {tuple(r)[1:] for r in sketches.approx_distinct_users_by_place(visits).collect()} == {(2, 2)}
+
+
 def test_rating_model_beats_the_mean(spark, data_dir):
     import os
 
