@@ -9,7 +9,8 @@ product of two segments is that of their means plus or minus at most the product
 deviations, so summaries bound a score from both sides. Few long segments rule out what is
 far off, more and shorter ones are then asked about the rest, and what is still open is
 scored exactly. Vectors are packed in blocks of about a megabyte, and every block of anchors
-meets every block of vectors once. Only the best few of each meeting are shuffled.
+meets every block of vectors once. The anchors are copied to groups of blocks, not to each
+block. Only the best few of each meeting are shuffled.
 
 Rows without an id, a label or a vector, and those with a component that is null or not
 finite, take no part. Missing components at the end of a shorter vector count as 0. Rows of
@@ -34,6 +35,9 @@ from starloom import session
 from starloom.llm.words import bound_batches
 
 BLOCK_BYTES = 1 << 20
+#: Blocks are dealt to as many groups, so that they are met in parallel. A group has at most as many
+#: blocks, so that a task can hold them; more blocks make more groups.
+GROUPS = GROUP_BLOCKS = 64
 #: Numbers of segments, in the order in which they are asked.
 LEVELS = (4, 16)
 POSITIVES, NEGATIVES = 5, 3
@@ -127,10 +131,16 @@ def _blocks(rows: DataFrame, count: int, width: int) -> DataFrame:
 
 
 def _meetings(anchors: DataFrame, others: DataFrame, blocks: int) -> DataFrame:
-    """Every block of anchors beside every block of vectors."""
-    each = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")
+    """Every block of anchors beside every block of vectors.
+
+    The planner takes the copies of the anchors for no larger than the anchors and would
+    broadcast them, so the join is told to merge. It holds one group of ``others`` at a time.
+    """
+    groups = max(min(blocks, GROUPS), math.ceil(blocks / GROUP_BLOCKS))
+    each = F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group")
     asked = anchors.select(F.struct("*").alias("anchors"), each)
-    return others.select("block", F.struct("*").alias("others")).join(asked, "block").select("anchors", "others")
+    met = others.select((F.col("block") % groups).alias("group"), F.struct("*").alias("others"))
+    return asked.join(met.hint("merge"), "group").select("anchors", "others")
 
 
 def _positives(most: int):

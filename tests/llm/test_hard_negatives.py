@@ -59,3 +59,12 @@ def test_summaries_bound_inner_products(segments):
     a, b = rng.normal(1, 2, (50, 30)), rng.normal(-1, 3, (60, 30))
     low, high = hard_negatives._bounds(hard_negatives.summarise(a, segments), hard_negatives.summarise(b, segments))
     assert (low <= a @ b.T).all() and (a @ b.T <= high).all()
+
+
+def test_anchors_are_copied_to_groups_and_never_broadcast(spark):
+    anchors = spark.range(3).selectExpr("cast(id as int) block")
+    others = spark.range(1_000).selectExpr("cast(id as int) block")
+    met = hard_negatives._meetings(anchors, others, 1_000)
+    assert "Broadcast" not in met._jdf.queryExecution().executedPlan().toString()
+    pairs = met.select("anchors.block", "others.block").collect()
+    assert len(pairs) == len(set(pairs)) == 3_000
