@@ -12,7 +12,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+
+from starloom.session import bound_batches as bound_batches
 
 #: Words in a shingle.
 SHINGLE = 5
@@ -24,18 +25,6 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 
-#: Most bytes that Spark hands to Python at once, unless the session says otherwise.
-BATCH_BYTES = "4m"
-
-
-def bound_batches(spark: SparkSession) -> None:
-    """Bound Arrow batches by bytes: by rows alone, a batch of long texts could exceed a
-    worker's memory. A value that the session has set stays."""
-    name = "spark.sql.execution.arrow.maxBytesPerBatch"
-    if spark.conf.get(name, None) is None:
-        spark.conf.set(name, BATCH_BYTES)
-
-
 def mix(x: np.ndarray) -> np.ndarray:
     """A bijection on 64-bit integers that spreads every bit over all others."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -186,6 +186,25 @@ def test_recommendations_are_unvisited(spark, small):
     assert all(sorted(v) == list(range(1, len(v) + 1)) and len(v) <= 10 for v in per_user.values())
 
 
+def test_best_unseen_equals_scoring_all_places(spark, monkeypatch):
+    """Blocks and tiles are small, and a busy user doesn't widen the search of others."""
+    for name, size in {"USER_BLOCK": 16, "PLACE_BLOCK": 150, "TILE": (7, 40)}.items():
+        monkeypatch.setattr(modeling, name, size)
+    rng = np.random.default_rng(3)
+    users, places = rng.integers(-3, 4, (50, 4)), rng.integers(-3, 4, (400, 4)) * rng.integers(1, 9, (400, 1))
+    visits = [(u, p) for u in range(50) for p in range(400) if (u * p) % 17 == 0 or (u == 3 and p > 5)]
+    factors = [
+        spark.createDataFrame([(k, v.astype(float).tolist()) for k, v in enumerate(x)], "id int, features array<float>")
+        for x in (users, places)
+    ]
+    found = modeling.best_unseen(*factors, spark.createDataFrame(visits, "uid int, pid int"), 10).collect()
+    assert len(found) <= 50 * 10 * 3
+    scores, seen = users @ places.T, set(visits)
+    for u in range(50):
+        want = sorted((-int(scores[u, p]), p) for p in range(400) if (u, p) not in seen)[:10]
+        assert sorted((-r.score, r.pid) for r in found if r.uid == u)[:10] == want
+
+
 def test_recommendations_with_large_place_keys(spark):
     big = 1 << 40
     rows = [(f"U{u}", big + p) for u in range(12) for p in range(15) if (u + p) % 3 or u == 0]
