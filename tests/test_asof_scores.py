@@ -14,6 +14,7 @@ from starloom.operators.asof import with_latest_state
 from starloom.operators.numbering import SLICE, in_slices
 from starloom.operators.scoring import score, score_bounds
 from starloom.plans import merges, reconcile, star
+from starloom.sources.schemas import TABLE_SCHEMAS
 from starloom.sources.tables import read_table
 
 
@@ -75,3 +76,13 @@ def test_after_a_load_nothing_is_missing(spark, data_dir):
     batch = merges.flatten_facts(feed).checkpoint()
     loaded = facts.unionByName(merges.new_facts(facts, batch))
     assert all(r.missing == 0 and r.missing_revenue is None for r in reconcile.reconcile_facts(feed, loaded).collect())
+
+
+def test_flat_visits_join_the_wide_profiles_last(spark):
+    """Rows are wide once they carry a profile, so no other join may move them after that."""
+    table = lambda name: spark.createDataFrame([], TABLE_SCHEMAS[name])
+    bridges = lambda lists: {name: table(t) for name, t in lists.items()}
+    flat = star.flat_visits(table(star.FACTS), table("users"), bridges(star.USER_LISTS), bridges(star.PLACE_LISTS))
+    plan = flat._jdf.queryExecution().analyzed().toString()
+    joins = [line for line in plan.splitlines() if "Join LeftOuter" in line]  # the last join comes first
+    assert ["userId" in line for line in joins] == [True, False]
