@@ -104,7 +104,6 @@ def _write(spark: SparkSession, store: str, table: str, df: DataFrame) -> DataFr
 def load_places(spark: SparkSession, store: str, place_feed: DataFrame) -> DataFrame:
     """Fold place deliveries into the three bridges of ``store``; returns the final
     rows as ``bridge, placeId, tag``."""
-    place_feed = place_feed.persist()
     missing = null_key_records(place_feed, place_key("placeId"))
     log.info("place feed: %d records without a usable placeId", missing)
     stored = {t: stored_table(spark, store, t) for t, _ in PLACE_BRIDGES.values()}
@@ -112,7 +111,6 @@ def load_places(spark: SparkSession, store: str, place_feed: DataFrame) -> DataF
         table: _write(spark, store, table, df)
         for table, df in fold_place_bridges(stored, place_feed).items()
     }
-    place_feed.unpersist()
     return labelled_bridges(written, "placeId")
 
 
@@ -122,7 +120,6 @@ def load_users(
     """Fold user deliveries into users, both user bridges and the facts of ``store``.
 
     Returns ``table_name, rows, new_rows`` (final count, and final minus stored)."""
-    user_feed = user_feed.persist()
     missing = null_key_records(user_feed, F.col("userId"))
     log.info("user feed: %d records without a userId", missing)
     names = ["users", *[t for t, _ in USER_BRIDGES.values()], "fct_user_place_interaction"]
@@ -134,7 +131,6 @@ def load_users(
     for table, df in fold_user_bridges(stored_bridges, user_feed).items():
         _write(spark, store, table, df)
     append_facts_in_store(spark, store, first_delivered_facts(user_feed, stamp))
-    user_feed.unpersist()
 
     after = [(t, read_table(spark, store, t).count()) for t in names]
     rows = [(t, n, n - before[t]) for t, n in after]

@@ -38,12 +38,20 @@ TABLES = (
 )
 
 
-def _quarantine(batch: DataFrame, store: str, feed: str, epoch_id: int) -> None:
-    bad = feeds.malformed_lines(batch, feed)
+def _records(batch: DataFrame, store: str, feed: str, epoch_id: int) -> DataFrame:
+    """The records of a micro-batch; its malformed lines are set aside in ``store``.
+
+    The lines are parsed once and written to the work folder, without the text of those that
+    are records. Each table's load then reads only its own columns, and no micro-batch has to
+    fit into memory.
+    """
+    text = F.when(F.col("malformed"), F.col("body")).alias("body")
+    lines = session.written(batch.select(*[text if c == "body" else c for c in batch.columns]), f"{feed}-lines")
     path = f"{table_path(store, 'malformed_lines')}/feed={feed}/batch={epoch_id}"
-    bad.write.mode("overwrite").parquet(path)
-    for row in feeds.malformed_per_file(batch).where(F.col("malformed") > 0).toLocalIterator():
+    feeds.malformed_lines(lines, feed).write.mode("overwrite").parquet(path)
+    for row in feeds.malformed_per_file(lines).where(F.col("malformed") > 0).toLocalIterator():
         log.warning("%s: %d of %d lines malformed", row.source_file, row.malformed, row.lines)
+    return feeds.records(lines)
 
 
 def place_batch_loader(store: str):
@@ -51,11 +59,8 @@ def place_batch_loader(store: str):
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
         with session.adaptive(spark):
-            _quarantine(batch, store, "placeDetails", epoch_id)
-            loads.load_places(spark, store, feeds.records(batch))
-        batch.unpersist()
+            loads.load_places(spark, store, _records(batch, store, "placeDetails", epoch_id))
 
     return apply
 
@@ -65,11 +70,8 @@ def user_batch_loader(store: str):
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
         with session.adaptive(spark):
-            _quarantine(batch, store, "userDetails", epoch_id)
-            loads.load_users(spark, store, feeds.records(batch))
-        batch.unpersist()
+            loads.load_users(spark, store, _records(batch, store, "userDetails", epoch_id))
 
     return apply
 
