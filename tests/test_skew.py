@@ -13,10 +13,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from starloom import session
 from starloom.operators.gaps import mean_gap_hours, with_next_event
 from starloom.operators.merge import first_per_key, latest_rows_per_key
 from starloom.operators.numbering import SLICE, in_slices, numbered
 from starloom.operators.ranking import ranked
+from starloom.plans import graph
 
 
 def skewed_visits(spark, n=9000, seed=3):
@@ -121,3 +123,23 @@ def test_next_event_within_one_busy_day(spark, many_slices):
     got = {(r.placeID if r.ts is None else r.ts): r.next_visit_time for r in out.collect()}
     times = [r[2] for r in rows[:5000]]
     assert got == {1: None, 2: times[0], **dict(zip(times, times[1:] + [None]))}
+
+
+@pytest.fixture
+def small_parts(spark, monkeypatch):
+    """Bounds what a task gets so tightly that the few rows of a test need several tasks."""
+    names = ["advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize", "coalescePartitions.parallelismFirst"]
+    keys = [f"spark.sql.adaptive.{n}" for n in names]
+    before = [spark.conf.get(k, None) for k in keys]
+    monkeypatch.setattr(session, "PARTITION_BYTES", "2k", raising=False)
+    spark.conf.unset(keys[0])
+    spark.conf.set(keys[1], "1k")
+    spark.conf.set(keys[2], "false")
+    yield
+    for k, value in zip(keys, before):
+        spark.conf.unset(k) if value is None else spark.conf.set(k, value)
+
+
+@pytest.mark.parametrize("job", [graph.place_pair_co_visits_job])
+def test_a_task_gets_a_bounded_part_of_the_rows(spark, small, small_parts, job):
+    assert job(spark, small).rdd.getNumPartitions() > 1
