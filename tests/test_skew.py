@@ -18,7 +18,7 @@ from starloom.operators.gaps import mean_gap_hours, with_next_event
 from starloom.operators.merge import first_per_key, latest_rows_per_key
 from starloom.operators.numbering import SLICE, in_slices, numbered
 from starloom.operators.ranking import ranked
-from starloom.plans import graph
+from starloom.plans import graph, tags
 
 
 def skewed_visits(spark, n=9000, seed=3):
@@ -140,6 +140,6 @@ def small_parts(spark, monkeypatch):
         spark.conf.unset(k) if value is None else spark.conf.set(k, value)
 
 
-@pytest.mark.parametrize("job", [graph.place_pair_co_visits_job])
+@pytest.mark.parametrize("job", [graph.place_pair_co_visits_job, tags.user_cuisine_affinity_job])
 def test_a_task_gets_a_bounded_part_of_the_rows(spark, small, small_parts, job):
     assert job(spark, small).rdd.getNumPartitions() > 1
