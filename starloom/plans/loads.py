@@ -88,7 +88,7 @@ def first_delivered_facts(user_feed: DataFrame, stamp: Column | None = None) ->
     delivery's landing time (or ``stamp``)."""
     stamp = stamp if stamp is not None else F.col("landed_at")
     cands = visit_candidates(user_feed.withColumn("_stamp", stamp), F.col("_stamp"), *DELIVERY_ORDER)
-    order = [F.col(c) for c in DELIVERY_ORDER] + earliest_visit_order()
+    order = [*DELIVERY_ORDER, *earliest_visit_order()]
     return first_per_key(cands, FACT_KEY, order).drop(*DELIVERY_ORDER)
 
 

@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom import session
 from starloom.operators.merge import insert_if_absent
 from starloom.plans.loads import first_delivered_facts, fold_place_bridges, fold_user_bridges, fold_users
 from starloom.sources.recovery import stored_table
@@ -37,10 +36,17 @@ def loaded(stored: dict[str, DataFrame], place_feed: DataFrame, user_feed: DataF
 
 def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """One row: ``rows_with`` and ``rows_without`` (those of ``before`` and ``after``), ``removed``
-    and ``restored`` (rows that only one of them has). Repeats count, and NULL equals NULL."""
-    sides = before.withColumn("_side", F.lit(1)).unionByName(after.withColumn("_side", F.lit(-1)))
+    and ``restored`` (rows that only one of them has). Repeats count, and NULL equals NULL.
+
+    Rows are matched by 128 bits of hashes, which take half the shuffling of whole rows. A
+    hash skips NULLs, so which columns are NULL is hashed too.
+    """
+    nulls = [F.col(c).isNull() for c in before.columns]
+    digest = [F.xxhash64(F.lit(n), *before.columns, *nulls).alias(f"_h{n}") for n in range(2)]
+    side = lambda df, n: df.select(*digest, F.lit(n).alias("_side"))
+    sides = side(before, 1).unionByName(side(after, -1))
     ones = lambda side: F.count(F.when(F.col("_side") == side, F.lit(1)))
-    counts = sides.groupBy(*before.columns).agg(ones(1).alias("_with"), ones(-1).alias("_without"))
+    counts = sides.groupBy("_h0", "_h1").agg(ones(1).alias("_with"), ones(-1).alias("_without"))
     more = F.col("_with") - F.col("_without")
     total = lambda c, name: F.coalesce(F.sum(c), F.lit(0)).alias(name)
     return counts.agg(
@@ -64,9 +70,10 @@ def withdraw_deliveries(
     kept = [feed.where(~F.coalesce(withdrawn, F.lit(False))) for feed in (place_feed, user_feed)]
     report = []
     for name, rows in loaded({t: read_table(spark, base, t) for t in TABLES}, *kept).items():
-        rows = session.written(conform(rows, TABLE_SCHEMAS[name]), name)
         now = conform(stored_table(spark, store, name), TABLE_SCHEMAS[name])
-        report.append((name, *row_changes(now, rows).first()))
-        staged_overwrite(spark, rows, table_path(store, name), PARTITION_COLUMNS if name == FACTS else ())
+        staged_overwrite(
+            spark, conform(rows, TABLE_SCHEMAS[name]), table_path(store, name), PARTITION_COLUMNS if name == FACTS else (),
+            lambda staged: report.append((name, *row_changes(now, staged).first())),
+        )
     names = ("rows_with", "rows_without", "removed", "restored")
     return spark.createDataFrame(report, ", ".join(["table_name string", *[f"{n} bigint" for n in names]]))
