@@ -80,8 +80,12 @@ class _Remembering:
             self.old, self.young = self.young, {}
         if len(self.lines) > self.remembered // 8:
             self.lines = {}
-        self._learn(set(words))
-        return list(map(self.young.__getitem__, words))
+        found = list(map(self.young.get, words))
+        new = [k for k, ids in enumerate(found) if ids is None]
+        self._learn({words[k] for k in new})
+        for k in new:
+            found[k] = self.young[words[k]]
+        return found
 
     def first(self, words: Sequence[str]) -> list[bytes]:
         """The ids of words that each begin a text."""
@@ -97,6 +101,8 @@ class _Remembering:
         for w in words.difference(young):
             if (ids := old.get(w)) is not None:
                 young[w] = ids
+            elif w.isalpha():
+                plain.add(w)
             elif m := TAILED.fullmatch(w):
                 stem, tail = m.groups()
                 if tail:

@@ -432,3 +432,18 @@ def test_pipeline_stages_keep_columns_and_take_effect(spark, odd, none, small):
             docs = kept
     assert sorted(r.doc_id for r in docs.collect() if r.doc_id) == [2, 7, 8, 10]
     assert {r.doc_id for r in kept.collect()} == {None, 2, 7, 8, 10}
+
+
+def test_words_already_known_are_not_learned_again(monkeypatch):
+    """The sentences are made up for the test."""
+    encode = tokenizing.encoder(tokenizing.tokenizer_path(tokenizing.BYTE_BPE), 5_000)
+    remembering, asked = encode.__self__, []
+    learn = remembering._learn
+    monkeypatch.setattr(remembering, "_learn", lambda words: (asked.append(set(words)), learn(words))[1])
+    texts = pa.array(["a quick brown fox, and Zo\u00eb x\u00b2 met", "and the fox left."])
+    first = encode(texts)[0].tolist()
+    asked.clear()
+    assert encode(texts)[0].tolist() == first and not any(asked)
+    assert encode(pa.array(["a quick owl left."])) and asked[-1] == {"owl"}
+    whole = [remembering.tokenizer.encode(t, add_special_tokens=False).ids for t in texts.to_pylist()]
+    assert first == whole[0] + whole[1]
