@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from starloom import session
 from starloom.functions.numbers import money, money_sum
 from starloom.functions.text import is_known_tag
-from starloom.operators.merge import first_per_key
 from starloom.operators.ranking import top_k_per_group
 from starloom.plans.cleaning import place_bridge_rows
 from starloom.sources.tables import read_table
@@ -176,22 +175,25 @@ def top_rated_places_by_tag(
 
 
 def user_cuisine_affinity(facts: DataFrame, cuisines: DataFrame, tag: str = TAG) -> DataFrame:
-    """Per user: the known cuisine visited most (ties by tag), its visits, and all tagged visits."""
-    f = facts.where(F.col("userId").isNotNull() & F.col("placeID").isNotNull())
-    per_pair = f.groupBy("userId", "placeID").agg(F.count(F.lit(1)).alias("n"))
-    pairs = known_pairs(cuisines, "placeId", tag, "tag")
-    tagged = per_pair.join(pairs.withColumnRenamed("placeId", "placeID"), "placeID")
-    per_tag = tagged.groupBy("userId", "tag").agg(F.sum("n").cast("bigint").alias("tag_visits"))
-    top = first_per_key(per_tag, ["userId"], [-F.col("tag_visits"), F.col("tag")]).select(
-        "userId", F.col("tag").alias("top_tag"), "tag_visits"
+    """Per user: the known cuisine visited most (ties by tag), its visits, and all tagged visits.
+
+    Users seldom return to a place, so counting visits before they are shuffled would hardly
+    make them fewer, but would take memory for most rows that a task reads. Visits are
+    shuffled to their users once, uncounted, and both counts are made there."""
+    pairs = _place_pairs(cuisines, tag).withColumnRenamed(tag, "tag")
+    tags = pairs.groupBy("placeID").agg(F.collect_list("tag").alias("tags"))
+    visits = facts.where(F.col("userId").isNotNull()).select("userId", "placeID").join(tags, "placeID")
+    per_tag = (
+        visits.select("userId", "tags")
+        .repartition("userId")
+        .select("userId", F.posexplode("tags").alias("_nth", "tag"))
+        .groupBy("userId", "tag")
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("_nth") == 0).alias("_visits"))
     )
-    tagged_places = pairs.select(F.col("placeId").alias("placeID")).distinct()
-    tagged_visits = (
-        per_pair.join(tagged_places, "placeID", "left_semi")
-        .groupBy("userId")
-        .agg(F.sum("n").cast("bigint").alias("tagged_visits"))
+    best = F.min(F.struct((-F.col("n")).alias("less"), "tag")).alias("_best")
+    return per_tag.groupBy("userId").agg(best, F.sum("_visits").alias("tagged_visits")).select(
+        "userId", F.col("_best.tag").alias("top_tag"), (-F.col("_best.less")).alias("tag_visits"), "tagged_visits"
     )
-    return top.join(tagged_visits, "userId")
 
 
 def favourite_cuisine_match(

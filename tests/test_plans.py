@@ -49,6 +49,12 @@ def test_revenue_is_summed_per_place_before_the_join(spark, small):
     assert "HashAggregate" in physical[join_at:]
 
 
+def test_visits_are_not_grouped_before_they_are_shuffled_to_their_user(spark, small):
+    physical = plan(tags.user_cuisine_affinity_job(spark, small)).split("== Physical Plan ==")[1]
+    above_scan = physical[: physical.index("FileScan parquet [userId#")]
+    assert "Aggregate" not in above_scan.rsplit("Exchange hashpartitioning(userId#", 1)[1]
+
+
 def test_merges_are_anti_joins(spark, small):
     stored = read_table(spark, small, "users")
     feed = read_table(spark, small, "user_details")
