@@ -19,6 +19,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from starloom.llm.words import buffers
+
 BYTE_BPE = "byte_bpe_50k.json"
 WORD_BPE = "word_bpe_49k.json"
 #: Text to encode at a time: the more, the fewer words are looked up twice.
@@ -28,13 +30,24 @@ _SPACES = r"[\t-\r\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2
 #: A space at an end or beside other white space: such texts are cut by ``CUT``, not at each space.
 CROWDED = rf" {_SPACES}|{_SPACES} |^ | $"
 CUT = re.compile(r"(?<=\S) (?=\S)")
-#: A word with the punctuation or line break after it.
+#: A word with the punctuation after it.
 TAILED = re.compile(r"([^\W\d_]+)([.,]?)", re.UNICODE)
+_LETTER, _TAIL = np.zeros(256, bool), np.zeros(256, bool)
+_LETTER[[*b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"]] = True
+_TAIL[[*b".,"]] = True
 #: Words remembered by a worker before the older half is forgotten (some 200 MB). Fewer take
 #: less memory and more time: a tenth saves 100 MB and costs a third more CPU time.
 REMEMBERED = 1_000_000
 
 
+def _tailed(words: pa.Array) -> np.ndarray:
+    """Which words end with a letter from A to Z and one full stop or comma."""
+    raw, at = buffers(words)
+    long = np.flatnonzero(np.diff(at) > 1)
+    last = at[long + 1] - 1
+    return long[_TAIL[raw[last]] & _LETTER[raw[last - 1]]]
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer file in ``folder`` (default: the TOKENIZER_DIR folder)."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -57,6 +70,11 @@ class _Remembering:
         self.heads: dict[str, bytes] = {}  # of words at the start of a text
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.mark = {c: self._direct([c])[0] for c in ".,"}
+        # Which ids begin a word after a space, or end a word if the tokenizer marks its end.
+        self.suffix = self.tokenizer.model.end_of_word_suffix
+        vocabulary = self.tokenizer.get_vocab()
+        self.edge = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.edge[[k for t, k in vocabulary.items() if (t.endswith(self.suffix) if self.suffix else t[0] == "Ġ")]] = True
 
     def _direct(self, texts: Sequence[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
@@ -66,16 +84,18 @@ class _Remembering:
         """Ids of words of letters only: one call for all, cut where a word ends."""
         if not words:
             return {}
-        found = self.tokenizer.encode(" " + " ".join(words), add_special_tokens=False)
-        ids, at = np.array(found.ids, "<u4"), np.array(found.word_ids, np.int64)
-        starts = np.flatnonzero(np.diff(at, prepend=-1))
+        (found,) = self.tokenizer.encode_batch_fast([" " + " ".join(words)], add_special_tokens=False)
+        ids = np.array(found.ids, "<u4")
+        starts = np.flatnonzero(self.edge[ids])
+        if self.suffix:
+            starts = np.concatenate(([0], starts[:-1] + 1))
         if len(starts) != len(words):  # a letter that the tokenizer does not count as one
             return dict(zip(words, self._direct([" " + w for w in words])))
         raw, ends = ids.tobytes(), [*(4 * starts[1:]).tolist(), 4 * len(ids)]
         return {w: raw[a:b] for w, a, b in zip(words, (4 * starts).tolist(), ends)}
 
     def learn(self, words: Sequence[str]) -> list[bytes]:
-        """The ids of different words that each follow a space."""
+        """The ids of words that each follow a space."""
         if len(self.young) > self.remembered // 2:
             self.old, self.young = self.young, {}
         if len(self.lines) > self.remembered // 8:
@@ -144,14 +164,22 @@ class _Remembering:
             return np.zeros(0, np.uint32), np.zeros(1, np.int64)
         cut = self._cut(pc.fill_null(texts.cast(pa.string()), ""))
         offsets, coded = cut.offsets.to_numpy() - cut.offsets[0].as_py(), cut.flatten().dictionary_encode()
-        word, different = coded.indices.to_numpy().astype(np.int64), coded.dictionary.to_pylist()
+        word = coded.indices.to_numpy().astype(np.int64)
+        different = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         # A text's first word follows no space, so it has an entry of its own.
         heads = [different[k] for k in word[offsets[:-1]]]
         word[offsets[:-1]] = len(different) + np.arange(len(heads))
         if max(map(len, heads)) > 1_000:  # a text that was left whole need not be learned as a word too
             used = np.isin(np.arange(len(different)), word)
             different = [w if u else "" for w, u in zip(different, used)]
-        found = self.learn(different) + self.first(heads)
+        # Punctuation after a letter is a piece of its own, so such a word needs no entry of its own.
+        tails = [(k, different[k][-1]) for k in _tailed(coded.dictionary).tolist() if different[k]]
+        for k, _ in tails:
+            different[k] = different[k][:-1]
+        found = self.learn(different)
+        for k, tail in tails:
+            found[k] += self.mark[tail]
+        found += self.first(heads)
 
         length = np.fromiter(map(len, found), np.int64, len(found)) // 4
         start = np.cumsum(length) - length

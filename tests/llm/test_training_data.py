@@ -447,3 +447,15 @@ def test_words_already_known_are_not_learned_again(monkeypatch):
     assert encode(pa.array(["a quick owl left."])) and asked[-1] == {"owl"}
     whole = [remembering.tokenizer.encode(t, add_special_tokens=False).ids for t in texts.to_pylist()]
     assert first == whole[0] + whole[1]
+
+
+@pytest.mark.parametrize("name", [tokenizing.BYTE_BPE, tokenizing.WORD_BPE])
+def test_words_are_learned_without_the_punctuation_after_them(name):
+    """The sentences are made up for the test."""
+    encode = tokenizing.encoder(tokenizing.tokenizer_path(name), 6_000)
+    texts = ["a fox, a fox. a fox", "a don't, x.. .b, , c1, d., İx, ǅ. fiﬁ, é. \U0001d41a, go.", "a İx ǅ ﬁn ª,"]
+    ids, ends = encode(pa.array(texts))
+    for text, a, b in zip(texts, ends, ends[1:]):
+        assert ids[a:b].tolist() == plain_ids(tokenizing.tokenizer_path(name), text)
+    known = encode.__self__.young
+    assert "fox" in known and not {"fox,", "fox."} & set(known)
